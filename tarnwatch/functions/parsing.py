@@ -42,15 +42,15 @@ def parse_number(col: Column | str) -> Column:
 def parse_iso_date(col: Column | str) -> Column:
     """'YYYY-MM-DD' to DATE; impossible dates and other text give NULL."""
     t = _c(col)
-    return F.when(t.rlike(ISO_DATE_PATTERN), F.try_to_date(t, F.lit("yyyy-MM-dd")))
+    return F.when(t.rlike(ISO_DATE_PATTERN), F.try_to_date(t, "yyyy-MM-dd"))
 
 
 def parse_visit_date(col: Column | str) -> Column:
     """Trimmed 'YYYY-MM-DD' or 'MM/DD/YYYY' to DATE; anything else is NULL."""
     t = F.trim(_c(col))
     return (
-        F.when(t.rlike(ISO_DATE_PATTERN), F.try_to_date(t, F.lit("yyyy-MM-dd")))
-        .when(t.rlike(US_DATE_PATTERN), F.try_to_date(t, F.lit("MM/dd/yyyy")))
+        F.when(t.rlike(ISO_DATE_PATTERN), F.try_to_date(t, "yyyy-MM-dd"))
+        .when(t.rlike(US_DATE_PATTERN), F.try_to_date(t, "MM/dd/yyyy"))
     )
 
 

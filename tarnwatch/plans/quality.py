@@ -55,6 +55,16 @@ def validation_report(df: DataFrame) -> DataFrame:
     )
 
 
+def constant_columns(df: DataFrame, key_columns=()) -> list[str]:
+    """Numeric columns with at most one distinct non-NULL value (infinities aside)."""
+    return [r["column"] for r in validation_report(df).where(F.col("dropped")).collect() if r["column"] not in key_columns]
+
+
+def cleaned(df: DataFrame, key_columns=()) -> DataFrame:
+    """Infinities as NULL and constant numeric columns dropped, without writing."""
+    return without_infinities(df).drop(*constant_columns(df, key_columns))
+
+
 def validate_features(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Job: replace infinities, report issues, drop constant columns, write the cleaned table."""
     out_dir = out_dir or scratch_path(spark, "validated")

@@ -161,6 +161,71 @@ def ingest_chemistry(spark: SparkSession, root: str, out_dir: str | None = None)
     return read_written_chemistry(spark, clean_path)
 
 
+MANIFEST_SCHEMA = "n_records long, columns array<string>, ingestion_source string, format string, created_at timestamp"
+
+
+def write_with_manifest(clean: DataFrame, path: str, fmt: str = "parquet", source: str = SOURCE_NAME) -> DataFrame:
+    """Write ``clean`` and a one-row JSON manifest beside it (``<path>_manifest``).
+
+    The row count is taken by an observation while the table is written, so
+    the data is read once.  An unknown format is rejected before anything
+    is written.
+    """
+    if fmt not in ("parquet", "csv"):
+        raise ValueError(f"unsupported format {fmt!r}; use 'parquet' or 'csv'")
+    spark = clean.sparkSession
+    from pyspark.sql import Observation
+
+    obs = Observation("manifest")
+    observed = clean.observe(obs, F.count(F.lit(1)).alias("n_records"))
+    created = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    write_chemistry(observed, path, fmt)
+    n = int(obs.get["n_records"])
+    manifest = spark.createDataFrame([(n, list(clean.columns), source, fmt, created)], MANIFEST_SCHEMA)
+    manifest.coalesce(1).write.mode("errorifexists").json(path + "_manifest")
+    return spark.read.schema(MANIFEST_SCHEMA).json(path + "_manifest")
+
+
+def write_manifest(spark: SparkSession, root: str, out_dir: str | None = None, fmt: str = "parquet") -> DataFrame:
+    """Job: write the clean chemistry table and return its sidecar manifest."""
+    if fmt not in ("parquet", "csv"):
+        raise ValueError(f"unsupported format {fmt!r}; use 'parquet' or 'csv'")
+    out_dir = out_dir or scratch_path(spark, "chemistry-manifest")
+    return write_with_manifest(chemistry(spark, root), join_path(out_dir, "clean"), fmt)
+
+
+# Landed file names carry the span they cover: wqp_<start>_<end>.csv.
+LANDED_FILE_PATTERN = r"^wqp_([0-9]{4}-[0-9]{2}-[0-9]{2})_([0-9]{4}-[0-9]{2}-[0-9]{2})\.csv$"
+
+
+def chunk_spans(files: DataFrame, name: str = "source_file", chunk_days: int = 30) -> DataFrame:
+    """Cut each file's [start, end] span into inclusive chunks of ``chunk_days + 1`` days.
+
+    The last chunk always reaches the end date; a reversed span gives no rows.
+    """
+    step = chunk_days + 1
+    spans = files.select(
+        F.col(name).alias("source_file"),
+        F.try_to_date(F.regexp_extract(F.col(name), LANDED_FILE_PATTERN, 1), "yyyy-MM-dd").alias("_s"),
+        F.try_to_date(F.regexp_extract(F.col(name), LANDED_FILE_PATTERN, 2), "yyyy-MM-dd").alias("_e"),
+    ).where(F.col("_s").isNotNull() & F.col("_e").isNotNull() & (F.col("_s") <= F.col("_e")))
+    n_chunks = F.floor(F.datediff("_e", "_s") / F.lit(step)).cast("int")
+    chunks = spans.select("source_file", "_s", "_e", F.explode(F.sequence(F.lit(0), n_chunks)).alias("chunk_no"))
+    start = F.date_add("_s", F.col("chunk_no") * F.lit(step))
+    return chunks.select(
+        "source_file",
+        F.col("chunk_no").cast("int").alias("chunk_no"),
+        start.alias("chunk_start"),
+        F.least(F.date_add(start, F.lit(chunk_days)), F.col("_e")).alias("chunk_end"),
+    )
+
+
+def date_chunks(spark: SparkSession, root: str, chunk_days: int = 30) -> DataFrame:
+    """Job: request chunks for re-fetching every landed chemistry file's span."""
+    files = read_table(spark, root, "wq_results").select("source_file").distinct()
+    return chunk_spans(files, "source_file", chunk_days)
+
+
 def validate_date_range(start: str, end: str) -> tuple[dt.date, dt.date]:
     """Parse ISO dates; a malformed date or start after end is an error."""
     try:
