@@ -16,7 +16,8 @@ from tarnwatch.operators.spatial import closest_pair_distance, pair_distance_sta
 from tarnwatch.plans.quality import without_infinities
 from tarnwatch.sources import visits
 from tarnwatch.sources.catalog import read_table
-from tarnwatch.sources.features import KEY_FEATURES, LABEL, dedup_by_score, feature_table
+from tarnwatch.sources.features import FINITE_EXPORT_SQL, KEY_FEATURES, LABEL, TYPED_EXPORT_SQL, dedup_by_score, feature_table
+from tarnwatch.sources.visits import PANEL_SQL
 
 # Kilometres per degree of longitude used for the panel's east-west span.
 KM_PER_DEGREE_LON = 85.0
@@ -342,3 +343,143 @@ def approx_pairwise_distance(spark: SparkSession, root: str, rel_error: float =
         dmin = closest_pair_distance(pts, "latitude", "longitude", max(diag / math.sqrt(n), 1e-9))
     row = (n, n * (n - 1) // 2, None if mean is None else KM_PER_DEGREE * mean, None if dmin is None else KM_PER_DEGREE * dmin)
     return spark.createDataFrame([row], "n_ponds long, n_pairs long, mean_distance_km double, min_distance_km double")
+
+
+# ------------------------------------------------------------ reference SQL (DuckDB)
+
+
+OBSERVATION_COUNTS_SQL = f"""
+WITH f AS ({TYPED_EXPORT_SQL})
+SELECT CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month, count(*) AS n_rows
+FROM f GROUP BY 1, 2
+"""
+
+MONTHLY_DETECTION_SQL = f"""
+WITH f AS ({TYPED_EXPORT_SQL})
+SELECT CAST(month(date) AS INTEGER) AS month, count(*) AS n_rows, CAST(sum(toxin_detected) AS BIGINT) AS n_positive,
+       sum(toxin_detected) / count(*) AS detection_rate,
+       avg(chlorophyll_proxy_14d) AS mean_chlorophyll, avg(phosphate_mean_7d) AS mean_phosphate
+FROM f GROUP BY 1
+"""
+
+POND_DETECTION_RATES_SQL = f"""
+WITH f AS ({TYPED_EXPORT_SQL}),
+first_row AS (
+  SELECT pond_id, lat, lon, pond_area_m2 FROM (
+    SELECT *, row_number() OVER (PARTITION BY pond_id ORDER BY date, lat, lon) AS rn FROM f) WHERE rn = 1),
+counts AS (
+  SELECT pond_id, CAST(sum(toxin_detected) AS BIGINT) AS n_positive, count(*) AS n_rows FROM f GROUP BY pond_id)
+SELECT c.pond_id, r.lat, r.lon, r.pond_area_m2, c.n_positive, c.n_rows, c.n_positive / c.n_rows AS rate,
+       CASE WHEN c.n_positive = 0 THEN 'never' WHEN c.n_positive / c.n_rows < 0.5 THEN 'low' ELSE 'high' END AS tier
+FROM counts c JOIN first_row r USING (pond_id)
+"""
+
+DETECTION_TOTALS_SQL = f"""
+WITH f AS ({TYPED_EXPORT_SQL})
+SELECT count(DISTINCT pond_id) AS n_ponds, count(*) / count(DISTINCT pond_id) AS mean_rows_per_pond,
+       count(DISTINCT CASE WHEN toxin_detected = 1 THEN pond_id END) AS n_ever_positive
+FROM f
+"""
+
+TRANSITIONAL_PONDS_SQL = f"""
+WITH f AS ({TYPED_EXPORT_SQL})
+SELECT pond_id, count(*) AS n_rows, avg(toxin_detected) AS rate
+FROM f GROUP BY pond_id
+HAVING bool_or(toxin_detected = 0) AND bool_or(toxin_detected = 1)
+"""
+
+BEFORE_AFTER_SQL = f"""
+WITH f AS ({TYPED_EXPORT_SQL}),
+firsts AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY pond_id, toxin_detected
+                                 ORDER BY date, chlorophyll_proxy_14d DESC NULLS LAST, model_prob DESC NULLS LAST) AS rn
+    FROM f WHERE toxin_detected IN (0, 1)) WHERE rn = 1),
+b AS (SELECT * FROM firsts WHERE toxin_detected = 0),
+a AS (SELECT * FROM firsts WHERE toxin_detected = 1)
+SELECT b.pond_id, x.feature, b.date AS before_date, a.date AS after_date, x.before_value, x.after_value
+FROM b JOIN a USING (pond_id),
+LATERAL (
+  SELECT 'chlorophyll_proxy_14d' AS feature, b.chlorophyll_proxy_14d AS before_value, a.chlorophyll_proxy_14d AS after_value
+  UNION ALL SELECT 'phosphate_mean_7d', b.phosphate_mean_7d, a.phosphate_mean_7d
+  UNION ALL SELECT 'ndvi_mean_14d', b.ndvi_mean_14d, a.ndvi_mean_14d
+  UNION ALL SELECT 'turbidity_latest', b.turbidity_latest, a.turbidity_latest) x
+"""
+
+
+def _class_mean_sql() -> str:
+    parts = []
+    for feat in KEY_FEATURES:
+        parts.append(
+            f"SELECT '{feat}' AS feature, avg(CASE WHEN toxin_detected = 0 THEN {feat} END) AS mean_negative, "
+            f"avg(CASE WHEN toxin_detected = 1 THEN {feat} END) AS mean_positive FROM g"
+        )
+    return (
+        f"WITH g AS ({FINITE_EXPORT_SQL}), m AS (" + " UNION ALL ".join(parts) + ") "
+        "SELECT feature, mean_negative, mean_positive, CASE WHEN mean_negative IS NULL OR mean_positive IS NULL THEN NULL "
+        "WHEN mean_negative = 0 THEN 0.0 ELSE 100.0 * (mean_positive - mean_negative) / mean_negative END AS pct_change FROM m"
+    )
+
+
+CLASS_MEAN_COMPARISON_SQL = _class_mean_sql()
+
+LABEL_CROSSTAB_SQL = f"""
+WITH f AS ({TYPED_EXPORT_SQL}),
+c AS (SELECT eDNA_mcy_detected, toxin_detected, count(*) AS n FROM f GROUP BY 1, 2)
+SELECT eDNA_mcy_detected, toxin_detected, n, 100.0 * n / sum(n) OVER (PARTITION BY toxin_detected) AS pct_of_label FROM c
+"""
+
+HISTOGRAM_SQL = f"""
+WITH f AS ({TYPED_EXPORT_SQL}),
+v AS (SELECT toxin_detected, chlorophyll_proxy_14d AS x FROM f WHERE chlorophyll_proxy_14d IS NOT NULL AND toxin_detected IS NOT NULL),
+r AS (SELECT toxin_detected, min(x) AS lo, max(x) AS hi FROM v GROUP BY 1),
+binned AS (
+  SELECT v.toxin_detected,
+         CASE WHEN r.hi = r.lo THEN 1 ELSE least(CAST(floor((v.x - r.lo) / ((r.hi - r.lo) / 10)) AS INTEGER) + 1, 10) END AS bin
+  FROM v JOIN r USING (toxin_detected)),
+grid AS (SELECT r.toxin_detected, r.lo, r.hi, CAST(b.range AS INTEGER) AS bin FROM r, range(1, 11) b)
+SELECT g.toxin_detected, g.bin, g.lo + (g.bin - 1) * ((g.hi - g.lo) / 10) AS bin_lo, g.lo + g.bin * ((g.hi - g.lo) / 10) AS bin_hi,
+       (SELECT count(*) FROM binned x WHERE x.toxin_detected = g.toxin_detected AND x.bin = g.bin) AS count
+FROM grid g
+"""
+
+DISTINCT_LOCATIONS_SQL = """
+SELECT lat, lon, count(*) AS n_rows, count(DISTINCT pond_id) AS n_ponds FROM pond_visits GROUP BY lat, lon
+"""
+
+SPATIAL_EXTENT_SQL = f"""
+WITH p AS ({PANEL_SQL})
+SELECT min(lat) AS min_lat, max(lat) AS max_lat, min(lon) AS min_lon, max(lon) AS max_lon,
+       111.0 * (max(lat) - min(lat)) AS lat_span_km, 85.0 * (max(lon) - min(lon)) AS lon_span_km,
+       avg(lat) AS centroid_lat, avg(lon) AS centroid_lon,
+       (SELECT count(*) FROM (SELECT DISTINCT lat, lon FROM p)) AS n_locations, count(DISTINCT pond_id) AS n_ponds
+FROM p
+"""
+
+POND_CATALOG_SQL = f"""
+WITH p AS ({PANEL_SQL})
+SELECT pond_id, 'Pond ' || pond_id AS name, lat AS latitude, lon AS longitude, pond_area_m2 AS area_m2 FROM (
+  SELECT *, row_number() OVER (PARTITION BY pond_id ORDER BY date) AS rn FROM p) WHERE rn = 1
+"""
+
+POND_PROFILE_SQL = f"""
+WITH f AS ({TYPED_EXPORT_SQL}),
+latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY pond_id
+        ORDER BY date DESC, model_prob DESC NULLS LAST, chlorophyll_proxy_14d DESC NULLS LAST) AS rn FROM f) WHERE rn = 1),
+agg AS (SELECT pond_id, count(*) AS n_observations, min(date) AS first_date, max(date) AS last_date,
+               avg(toxin_detected) AS detection_rate FROM f GROUP BY pond_id)
+SELECT a.pond_id, a.n_observations, a.first_date, a.last_date, a.detection_rate, l.lat, l.lon, l.pond_area_m2,
+       l.chlorophyll_proxy_14d, l.phosphate_mean_7d, l.ndvi_mean_14d, l.turbidity_latest
+FROM agg a JOIN latest l USING (pond_id)
+"""
+
+PAIRWISE_DISTANCE_STATS_SQL = """
+WITH p AS (SELECT row_number() OVER () AS i, latitude, longitude FROM pond_sites),
+n AS (SELECT count(*) AS n FROM p),
+d AS (SELECT 111.0 * sqrt(pow(a.latitude - b.latitude, 2) + pow(a.longitude - b.longitude, 2)) AS km
+      FROM p a JOIN p b ON a.i < b.i)
+SELECT n.n AS n_ponds, CAST(n.n * (n.n - 1) / 2 AS BIGINT) AS n_pairs, avg(d.km) AS mean_distance_km, min(d.km) AS min_distance_km
+FROM n LEFT JOIN d ON TRUE GROUP BY n.n
+"""

@@ -18,7 +18,7 @@ from tarnwatch.operators.profile import pair_correlations, per_column
 from tarnwatch.operators.quantiles import quantiles
 from tarnwatch.session import join_path, scratch_path
 from tarnwatch.sources.catalog import read_table
-from tarnwatch.sources.features import LABEL, feature_table, numeric_columns
+from tarnwatch.sources.features import FEATURE_EXPORT_SCHEMA, FINITE_EXPORT_SQL, LABEL, TYPED_EXPORT_SQL, feature_table, numeric_columns
 
 # Labels and flags are left out of the outlier report.
 NON_OUTLIER_COLUMNS = ("toxin_detected", "eDNA_mcy_detected")
@@ -327,3 +327,128 @@ def advice(df: DataFrame) -> DataFrame:
 
 def preprocessing_advice(spark: SparkSession, root: str) -> DataFrame:
     return advice(feature_table(spark, root))
+
+
+# ------------------------------------------------------------ reference SQL (DuckDB)
+
+_ALL = [f.name for f in FEATURE_EXPORT_SCHEMA.fields]
+_NUMERIC = [f.name for f in FEATURE_EXPORT_SCHEMA.fields if isinstance(f.dataType, (T.DoubleType, T.IntegerType))]
+
+
+def _corr_sql(a: str, b: str) -> str:
+    """Pearson correlation over rows where both are present; NULL when either is constant there."""
+    return f"regr_sxy({a}, {b}) / NULLIF(sqrt(regr_sxx({a}, {b}) * regr_syy({a}, {b})), 0)"
+
+
+DATASET_OVERVIEW_SQL = f"""
+WITH f AS ({TYPED_EXPORT_SQL})
+SELECT count(*) AS n_rows, CAST({len(_ALL)} AS INTEGER) AS n_columns, count(DISTINCT pond_id) AS n_ponds,
+       CAST({len(_NUMERIC)} AS INTEGER) AS n_numeric, CAST(2 AS INTEGER) AS n_text,
+       min(date) AS first_date, max(date) AS last_date, CAST(max(date) - min(date) AS INTEGER) AS span_days,
+       avg(toxin_detected) AS positive_rate,
+       ({" + ".join(f"count(*) - count({c})" for c in _ALL)}) / (count(*) * {len(_ALL)}.0) AS missing_share,
+       ({" + ".join(f"count({c}) / count(*)" for c in _NUMERIC)}) / {len(_NUMERIC)}.0 AS numeric_completeness
+FROM f
+"""
+
+COLUMN_COVERAGE_SQL = f"""
+WITH f AS ({TYPED_EXPORT_SQL}),
+c AS ({" UNION ALL ".join(f"SELECT '{c}' AS \"column\", count(*) - count({c}) AS n_missing, count(*) AS n FROM f" for c in _ALL)})
+SELECT "column", n_missing, 100.0 * (n - n_missing) / n AS coverage_pct, n_missing / n > 0.2 AS flag_sparse,
+       CAST(row_number() OVER (ORDER BY 100.0 * (n - n_missing) / n, "column") AS INTEGER) AS rank
+FROM c
+"""
+
+MISSING_BY_DATE_SQL = f"""
+WITH f AS ({TYPED_EXPORT_SQL}),
+m AS (SELECT date, {" + ".join(f"CAST({c} IS NULL AS INTEGER)" for c in _ALL)} AS k FROM f)
+SELECT date, count(*) AS n_rows, avg(k) AS mean_missing, CAST(max(k) AS INTEGER) AS max_missing FROM m GROUP BY date
+"""
+
+LABEL_BALANCE_SQL = f"""
+WITH f AS ({TYPED_EXPORT_SQL}),
+c AS (SELECT toxin_detected, count(*) AS n FROM f WHERE toxin_detected IS NOT NULL GROUP BY 1),
+s AS (SELECT toxin_detected, n, n / sum(n) OVER () AS share FROM c)
+SELECT toxin_detected, n, share, (count(*) OVER () < 2) OR (min(share) OVER () < 0.1) AS severe FROM s
+"""
+
+LABEL_CORRELATION_SQL = f"""
+WITH g AS ({FINITE_EXPORT_SQL}),
+c AS ({" UNION ALL ".join(f"SELECT '{c}' AS \"column\", {_corr_sql(c, 'toxin_detected')} AS correlation FROM g" for c in _NUMERIC if c != LABEL)})
+SELECT "column", correlation, CAST(row_number() OVER (ORDER BY abs(correlation) DESC NULLS LAST, "column") AS INTEGER) AS rank FROM c
+"""
+
+DOMAIN_VIOLATIONS_SQL = f"""
+WITH f AS ({TYPED_EXPORT_SQL})
+SELECT 'ndvi_range' AS rule, count(*) FILTER (WHERE ndvi_mean_14d < -1 OR ndvi_mean_14d > 1) AS n_violations FROM f
+UNION ALL SELECT 'area_positive', count(*) FILTER (WHERE pond_area_m2 <= 0) FROM f
+UNION ALL SELECT 'latitude_range', count(*) FILTER (WHERE abs(lat) > 90) FROM f
+UNION ALL SELECT 'longitude_range', count(*) FILTER (WHERE abs(lon) > 180) FROM f
+"""
+
+DUPLICATE_KEYS_SQL = f"""
+WITH f AS ({TYPED_EXPORT_SQL}),
+v AS (SELECT pond_id, CAST(CASE
+        WHEN regexp_full_match(trim(sample_date), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN try_strptime(trim(sample_date), '%Y-%m-%d')
+        WHEN regexp_full_match(trim(sample_date), '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') THEN try_strptime(trim(sample_date), '%m/%d/%Y')
+      END AS DATE) AS date FROM pond_visits)
+SELECT 'feature_rows' AS source, count(*) AS n_rows, (SELECT count(*) FROM (SELECT DISTINCT pond_id, date FROM f)) AS n_keys,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT pond_id, date FROM f)) AS n_duplicates FROM f
+UNION ALL
+SELECT 'pond_visits', count(*), (SELECT count(*) FROM (SELECT DISTINCT pond_id, date FROM v WHERE date IS NOT NULL)),
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT pond_id, date FROM v WHERE date IS NOT NULL)) FROM v WHERE date IS NOT NULL
+"""
+
+DESCRIBE_NUMERIC_SQL = f"""
+WITH g AS ({FINITE_EXPORT_SQL})
+{" UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", count({c}) AS count, avg({c}) AS mean, stddev_samp({c}) AS std, CAST(min({c}) AS DOUBLE) AS min, "
+    f"quantile_cont({c}, 0.25) AS q25, quantile_cont({c}, 0.5) AS q50, quantile_cont({c}, 0.75) AS q75, CAST(max({c}) AS DOUBLE) AS max FROM g"
+    for c in _NUMERIC)}
+"""
+
+IQR_OUTLIERS_SQL = f"""
+WITH g AS ({FINITE_EXPORT_SQL}),
+q AS ({" UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", quantile_cont({c}, 0.25) AS q1, quantile_cont({c}, 0.75) AS q3, "
+    f"CAST(min({c}) AS DOUBLE) AS min, CAST(max({c}) AS DOUBLE) AS max, count({c}) AS n FROM g"
+    for c in _NUMERIC if c not in NON_OUTLIER_COLUMNS)}),
+o AS ({" UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", count(*) FILTER (WHERE g.{c} < q.q1 - 1.5 * (q.q3 - q.q1) OR g.{c} > q.q3 + 1.5 * (q.q3 - q.q1)) AS k "
+    f"FROM g, q WHERE q.\"column\" = '{c}'"
+    for c in _NUMERIC if c not in NON_OUTLIER_COLUMNS)})
+SELECT q."column", q.q1, q.q3, q.q3 - q.q1 AS iqr, o.k AS n_outliers, o.k / NULLIF(q.n, 0) AS outlier_share, q.min, q.max
+FROM q JOIN o USING ("column")
+"""
+
+CORRELATED_PAIRS_SQL = f"""
+WITH g AS ({FINITE_EXPORT_SQL}),
+c AS ({" UNION ALL ".join(
+    f"SELECT '{a}' AS column_a, '{b}' AS column_b, {_corr_sql(a, b)} AS correlation FROM g"
+    for i, a in enumerate(sorted(_NUMERIC)) for b in sorted(_NUMERIC)[i + 1:])})
+SELECT * FROM c WHERE abs(correlation) > 0.8
+"""
+
+MISSINGNESS_CORRELATION_SQL = f"""
+WITH f AS ({TYPED_EXPORT_SQL}),
+m AS (SELECT {", ".join(f"CAST({c} IS NULL AS DOUBLE) AS {c}" for c in _ALL)} FROM f),
+s AS (SELECT {", ".join(f"sum({c}) AS {c}" for c in _ALL)} FROM m),
+c AS ({" UNION ALL ".join(
+    f"SELECT '{a}' AS column_a, '{b}' AS column_b, (SELECT {_corr_sql(a, b)} FROM m) AS correlation, "
+    f"(SELECT {a} > 0 AND {b} > 0 FROM s) AS both_sparse"
+    for a in _ALL for b in _ALL)})
+SELECT column_a, column_b, correlation FROM c WHERE both_sparse
+"""
+
+VALIDATE_FEATURES_SQL = f"""
+WITH f AS ({TYPED_EXPORT_SQL})
+{" UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", count(*) FILTER (WHERE isinf(CAST({c} AS DOUBLE))) AS n_infinite, "
+    f"(count(*) - count(CASE WHEN NOT isinf(CAST({c} AS DOUBLE)) THEN {c} END)) / count(*) AS missing_share, "
+    f"(count(*) - count(CASE WHEN NOT isinf(CAST({c} AS DOUBLE)) THEN {c} END)) / count(*) > 0.5 AS high_missing, "
+    f"count(DISTINCT CASE WHEN NOT isinf(CAST({c} AS DOUBLE)) THEN {c} END) <= 1 AS constant, "
+    f"CAST(max(CASE WHEN NOT isinf(CAST({c} AS DOUBLE)) THEN {c} END) - min(CASE WHEN NOT isinf(CAST({c} AS DOUBLE)) THEN {c} END) AS DOUBLE) AS range, "
+    f"coalesce(max(CASE WHEN NOT isinf(CAST({c} AS DOUBLE)) THEN {c} END) - min(CASE WHEN NOT isinf(CAST({c} AS DOUBLE)) THEN {c} END) > 1e6, false) AS extreme_range, "
+    f"count(DISTINCT CASE WHEN NOT isinf(CAST({c} AS DOUBLE)) THEN {c} END) <= 1 AS dropped FROM f"
+    for c in _NUMERIC)}
+"""

@@ -99,3 +99,25 @@ def dedup_by_score(features: DataFrame, key=("pond_id", "date"), score: str = SC
     )
     agg = features.groupBy(*key).agg(F.max(F.struct(order.alias("o"), F.struct(*cols).alias("v"))).alias("m"))
     return agg.select(*key, "m.v.*")
+
+
+def _typed_export_sql() -> str:
+    cols = []
+    for f in FEATURE_EXPORT_SCHEMA.fields:
+        if f.name == "date":
+            cols.append("TRY_CAST(date AS DATE) AS date")
+        elif isinstance(f.dataType, T.DoubleType):
+            cols.append(f"CASE WHEN isnan({f.name}) THEN NULL ELSE {f.name} END AS {f.name}")
+        else:
+            cols.append(f.name)
+    return "SELECT " + ", ".join(cols) + " FROM feature_rows"
+
+
+# Reference SQL (DuckDB, tables as views by name): the typed export, NaN as NULL.
+TYPED_EXPORT_SQL = _typed_export_sql()
+# The typed export with infinities also NULL.
+FINITE_EXPORT_SQL = "SELECT " + ", ".join(
+    f"CASE WHEN isinf({f.name}) THEN NULL ELSE {f.name} END AS {f.name}" if isinstance(f.dataType, T.DoubleType) else f.name
+    for f in FEATURE_EXPORT_SCHEMA.fields
+) + f" FROM ({TYPED_EXPORT_SQL})"
+SCAN_FEATURE_CSV_SQL = TYPED_EXPORT_SQL

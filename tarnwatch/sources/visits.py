@@ -97,3 +97,23 @@ def ingest_visits(spark: SparkSession, root: str, out_dir: str | None = None) ->
     }
     spark.createDataFrame([(json.dumps(report),)], "value string").coalesce(1).write.text(join_path(out_dir, "report"))
     return written
+
+
+# Reference SQL (DuckDB): the observation panel, one row per pond and parsed date.
+PANEL_SQL = """
+SELECT pond_id, date, lat, lon, pond_area_m2, toxin_detected, received_at FROM (
+  SELECT *, row_number() OVER (
+      PARTITION BY pond_id, date
+      ORDER BY received_at DESC, toxin_detected DESC NULLS LAST, lat ASC, lon ASC) AS rn
+  FROM (
+    SELECT *, CAST(CASE
+        WHEN regexp_full_match(trim(sample_date), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+          THEN try_strptime(trim(sample_date), '%Y-%m-%d')
+        WHEN regexp_full_match(trim(sample_date), '[0-9]{2}/[0-9]{2}/[0-9]{4}')
+          THEN try_strptime(trim(sample_date), '%m/%d/%Y')
+      END AS DATE) AS date
+    FROM pond_visits) parsed
+  WHERE date IS NOT NULL) ranked
+WHERE rn = 1
+"""
+INGEST_VISITS_SQL = PANEL_SQL
