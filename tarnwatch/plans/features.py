@@ -412,3 +412,160 @@ def build_features(spark: SparkSession, root: str, out_dir: str | None = None) -
     path = write_validated(spark, table, join_path(out_dir, "features"), key_columns=("pond_id", "date"))
     return spark.read.parquet(path)
 
+
+
+# ------------------------------------------------------------ reference SQL (DuckDB)
+
+_S2 = f"SELECT pond_id, scene_id, date, ndvi, chlorophyll_index, fai, water_reflectance FROM ({sat.SATELLITE_SERIES_SQL}) WHERE source = 'Sentinel-2'"
+_PANEL = visits.PANEL_SQL
+
+
+def _trailing_sql(value: str, name: str, windows=WINDOWS) -> str:
+    cols = []
+    for w in windows:
+        cols.append(
+            f"CASE WHEN EXISTS (SELECT 1 FROM s WHERE s.pond_id = o.pond_id AND s.date = o.date) "
+            f"THEN (SELECT avg({value}) FROM s WHERE s.pond_id = o.pond_id AND s.date BETWEEN o.date - {w - 1} AND o.date) END AS {name.format(w=w)}"
+        )
+    return f"WITH s AS ({_S2}), o AS ({_PANEL}) SELECT o.pond_id, o.date, " + ", ".join(cols) + " FROM o"
+
+
+ROLLING_NDVI_SQL = _trailing_sql("ndvi", "ndvi_mean_{w}d")
+ROLLING_CHLOROPHYLL_SQL = _trailing_sql("chlorophyll_index", "chlorophyll_proxy_{w}d")
+
+
+def _anomaly_sql() -> str:
+    cols = []
+    for w in WINDOWS:
+        cols.append(
+            f"CASE WHEN EXISTS (SELECT 1 FROM s WHERE s.pond_id = o.pond_id AND s.date = o.date) "
+            f"AND (SELECT count(ndvi) FROM s WHERE s.pond_id = o.pond_id AND s.date BETWEEN o.date - 364 AND o.date) >= 30 "
+            f"THEN (SELECT avg(ndvi) FROM s WHERE s.pond_id = o.pond_id AND s.date BETWEEN o.date - {w - 1} AND o.date) "
+            f"- (SELECT avg(ndvi) FROM s WHERE s.pond_id = o.pond_id AND s.date BETWEEN o.date - 364 AND o.date) END AS ndvi_anomaly_{w}d"
+        )
+    return f"WITH s AS ({_S2}), o AS ({_PANEL}) SELECT o.pond_id, o.date, " + ", ".join(cols) + " FROM o"
+
+
+NDVI_ANOMALY_SQL = _anomaly_sql()
+
+ASOF_NEAREST_SQL = f"""
+WITH s AS ({_S2}), o AS ({_PANEL}),
+days AS (SELECT pond_id, date, avg(fai) AS fai, avg(water_reflectance) AS wr FROM s GROUP BY pond_id, date),
+cand AS (SELECT o.pond_id, o.date, d.date AS d, abs(d.date - o.date) AS dist FROM o JOIN days d
+         ON d.pond_id = o.pond_id AND abs(d.date - o.date) <= 7),
+best AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY pond_id, date ORDER BY dist, d) AS rn FROM cand) WHERE rn = 1)
+SELECT o.pond_id, o.date, b.d AS matched_date, days.fai AS fai_latest, days.wr AS water_refl_latest
+FROM o LEFT JOIN best b ON b.pond_id = o.pond_id AND b.date = o.date
+LEFT JOIN days ON days.pond_id = o.pond_id AND days.date = b.d
+"""
+
+# Per Sentinel row: the 14-day trailing means over the pond's rows dated date - 13 .. date.
+_S2_ROWS = f"""
+SELECT r.pond_id, r.scene_id, r.date,
+       (SELECT avg(ndvi) FROM s x WHERE x.pond_id = r.pond_id AND x.date BETWEEN r.date - 13 AND r.date) AS ndvi_mean_14d,
+       (SELECT avg(chlorophyll_index) FROM s x WHERE x.pond_id = r.pond_id AND x.date BETWEEN r.date - 13 AND r.date) AS chlorophyll_proxy_14d
+FROM s r
+"""
+
+HIGH_CHLOROPHYLL_COUNT_SQL = f"""
+WITH s AS ({_S2}), r AS ({_S2_ROWS}),
+t AS (SELECT quantile_cont(chlorophyll_proxy_14d, 0.8) AS threshold FROM r)
+SELECT r.pond_id, r.scene_id, r.date, r.chlorophyll_proxy_14d, t.threshold,
+       CAST(sum(CASE WHEN r.chlorophyll_proxy_14d > t.threshold THEN 1 ELSE 0 END)
+            OVER (PARTITION BY r.pond_id ORDER BY r.date, r.scene_id ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) AS INTEGER) AS high_chlor_days_30d
+FROM r, t
+"""
+
+NDVI_TREND_SQL = f"""
+WITH s AS ({_S2}), r AS ({_S2_ROWS}),
+n AS (SELECT *, row_number() OVER (PARTITION BY pond_id ORDER BY date, scene_id) - 1 AS k FROM r)
+SELECT pond_id, scene_id, date, ndvi_mean_14d,
+       CASE WHEN count(ndvi_mean_14d) OVER w = 14 THEN regr_slope(ndvi_mean_14d, k) OVER w END AS ndvi_trend_14d
+FROM n WINDOW w AS (PARTITION BY pond_id ORDER BY date, scene_id ROWS BETWEEN 13 PRECEDING AND CURRENT ROW)
+"""
+
+EDNA_PROXY_FLAG_SQL = f"""
+WITH s AS ({_S2}), r AS ({_S2_ROWS}),
+t AS (SELECT quantile_cont(chlorophyll_proxy_14d, 0.7) AS threshold FROM r)
+SELECT r.pond_id, r.scene_id, r.chlorophyll_proxy_14d,
+       CASE WHEN r.chlorophyll_proxy_14d > t.threshold THEN 1 ELSE 0 END AS edna_mcy_detected,
+       0 AS edna_mcyA_detected, 0 AS edna_sxt_detected, 0 AS edna_cyl_detected
+FROM r, t
+"""
+
+CALENDAR_FEATURES_SQL = f"""
+SELECT pond_id, date, CAST(dayofyear(date) AS INTEGER) AS day_of_year, CAST(month(date) AS INTEGER) AS month,
+       CAST(week(date) AS INTEGER) AS week_of_year,
+       sin(dayofyear(date) * (2 * pi() / 365.25)) AS day_of_year_sin, cos(dayofyear(date) * (2 * pi() / 365.25)) AS day_of_year_cos,
+       CASE WHEN month(date) BETWEEN 6 AND 9 THEN 1 ELSE 0 END AS is_bloom_season,
+       CAST(greatest(date - make_date(year(date), 6, 1), 0) AS INTEGER) AS days_since_bloom_start,
+       2.0 + 1.5 * sin(dayofyear(date) * (2 * pi() / 365.25)) AS flow_seasonal_mean
+FROM ({_PANEL})
+"""
+
+LAND_USE_PROXIES_SQL = """
+WITH b AS (SELECT pond_id,
+    least(greatest(30.0 + 10.0 * sin(latitude * 10) + 5.0 * cos(longitude * 10), 0.0), 100.0) AS agriculture_pct,
+    least(greatest(20.0 + 15.0 * cos(latitude * 5) + 8.0 * sin(longitude * 8), 0.0), 100.0) AS urban_pct
+  FROM pond_sites)
+SELECT pond_id, agriculture_pct, urban_pct, least(greatest(100.0 - agriculture_pct - urban_pct, 0.0), 100.0) AS forest_pct,
+       agriculture_pct * 1.2 AS upstream_agriculture_pct
+FROM b
+"""
+
+_CHEM = chem.CLEAN_CHEMISTRY_SQL
+
+CHEMISTRY_PIVOT_SQL = f"""
+SELECT station_id, date, {", ".join(f"avg(value) FILTER (WHERE parameter_standardized = '{p}') AS {p}" for p in STANDARD_PARAMETERS)}
+FROM ({_CHEM}) GROUP BY station_id, date
+"""
+
+ROLLING_NUTRIENTS_SQL = f"""
+WITH pv AS ({CHEMISTRY_PIVOT_SQL}), o AS ({_PANEL}),
+d AS (SELECT DISTINCT date FROM pv),
+r AS (SELECT d.date, {", ".join(
+    f"(SELECT avg({n}) FROM pv WHERE pv.date BETWEEN d.date - {w - 1} AND d.date) AS {n}_mean_{w}d"
+    for n in ("phosphate", "nitrate") for w in WINDOWS)} FROM d)
+SELECT o.pond_id, o.date, {", ".join(f"r.{n}_mean_{w}d" for n in ("phosphate", "nitrate") for w in WINDOWS)}
+FROM o LEFT JOIN r ON r.date = o.date
+"""
+
+NUTRIENT_LATEST_SQL = f"""
+WITH pv AS ({CHEMISTRY_PIVOT_SQL}), o AS ({_PANEL}),
+byd AS (SELECT date, avg(phosphate) AS phosphate, avg(nitrate) AS nitrate FROM pv GROUP BY date),
+bounds AS (SELECT max(date) AS hi FROM byd),
+j AS (SELECT o.pond_id, o.date, b.phosphate, b.nitrate FROM o ASOF LEFT JOIN byd b ON o.date >= b.date)
+SELECT j.pond_id, j.date, CASE WHEN j.date <= bounds.hi THEN j.phosphate END AS phosphate_latest,
+       CASE WHEN j.date <= bounds.hi THEN j.nitrate END AS nitrate_latest
+FROM j, bounds
+"""
+
+
+def _nearest_sql(stations: str) -> str:
+    return f"""
+SELECT * FROM (
+  SELECT p.pond_id, s.station_id, s.station_name, s.latitude AS station_lat, s.longitude AS station_lon,
+         111.0 * sqrt(pow(p.latitude - s.latitude, 2) + pow(p.longitude - s.longitude, 2)) AS distance_km,
+         row_number() OVER (PARTITION BY p.pond_id
+                            ORDER BY 111.0 * sqrt(pow(p.latitude - s.latitude, 2) + pow(p.longitude - s.longitude, 2)), s.station_id) AS rn
+  FROM pond_sites p, ({stations}) s
+  WHERE p.latitude IS NOT NULL AND p.longitude IS NOT NULL)
+WHERE rn = 1 AND distance_km <= 50.0
+"""
+
+
+NEAREST_STATION_SQL = f"""
+SELECT pond_id, station_id AS nearest_station_id, station_name, distance_km, station_lat, station_lon
+FROM ({_nearest_sql(gauge.INGEST_GAUGE_SITES_SQL)})
+"""
+
+STATION_NUTRIENTS_SQL = f"""
+WITH c AS ({_CHEM}),
+st AS (SELECT station_id, CAST(NULL AS VARCHAR) AS station_name, avg(latitude) AS latitude, avg(longitude) AS longitude FROM c GROUP BY station_id),
+link AS ({_nearest_sql("SELECT * FROM st")})
+SELECT link.pond_id, link.station_id, c.date, link.distance_km,
+       avg(c.value) FILTER (WHERE c.parameter_standardized = 'phosphate') AS phosphate,
+       avg(c.value) FILTER (WHERE c.parameter_standardized = 'nitrate') AS nitrate
+FROM link JOIN c ON c.station_id = link.station_id AND c.parameter_standardized IN ('phosphate', 'nitrate')
+GROUP BY link.pond_id, link.station_id, c.date, link.distance_km
+"""

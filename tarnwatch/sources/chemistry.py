@@ -280,3 +280,52 @@ def filter_chemistry_request(
     validate_bbox(bbox)
     selected = filter_chemistry(chemistry(spark, root), start, end, bbox, parameters)
     return selected.drop("ingested_at")
+
+
+# ------------------------------------------------------------ reference SQL (DuckDB)
+
+_NUMBER_SQL = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+
+def _num_sql(col: str) -> str:
+    return f"CASE WHEN regexp_full_match(trim({col}), '{_NUMBER_SQL}') THEN CAST(trim({col}) AS DOUBLE) END"
+
+
+# The clean long table without the run time: latest landing per result, parsed, recognised rows only.
+CLEAN_CHEMISTRY_SQL = f"""
+SELECT * FROM (
+  SELECT ResultIdentifier AS result_id, MonitoringLocationIdentifier AS station_id,
+         CASE WHEN regexp_full_match(ActivityStartDate, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+              THEN CAST(try_strptime(ActivityStartDate, '%Y-%m-%d') AS DATE) END AS date,
+         ActivityStartTime_Time AS time, CharacteristicName AS parameter,
+         {_num_sql("ResultMeasureValue")} AS value, ResultMeasure_MeasureUnitCode AS unit,
+         {_num_sql("LatitudeMeasure")} AS latitude, {_num_sql("LongitudeMeasure")} AS longitude,
+         CASE WHEN contains(lower(CharacteristicName), 'chlorophyll') AND contains(lower(CharacteristicName), 'a') THEN 'chlorophyll_a'
+              WHEN contains(lower(CharacteristicName), 'phosphate') OR contains(lower(CharacteristicName), 'phosphorus') THEN 'phosphate'
+              WHEN contains(lower(CharacteristicName), 'nitrate') THEN 'nitrate'
+              WHEN contains(lower(CharacteristicName), 'turbidity') THEN 'turbidity'
+              WHEN contains(lower(CharacteristicName), 'temperature') THEN 'temperature'
+              WHEN contains(lower(CharacteristicName), 'ph') THEN 'ph'
+              WHEN contains(lower(CharacteristicName), 'oxygen') THEN 'dissolved_oxygen' END AS parameter_standardized,
+         'WQP' AS source
+  FROM (SELECT *, row_number() OVER (PARTITION BY ResultIdentifier ORDER BY fetched_at DESC) AS rn FROM wq_results) WHERE rn = 1)
+WHERE date IS NOT NULL AND value IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL AND parameter_standardized IS NOT NULL
+"""
+
+FILTER_CHEMISTRY_SQL = f"""
+SELECT * FROM ({CLEAN_CHEMISTRY_SQL})
+WHERE date BETWEEN DATE '2022-04-01' AND DATE '2022-09-30' AND longitude BETWEEN -75.56 AND -73.89
+  AND latitude BETWEEN 38.93 AND 41.36 AND parameter_standardized IN ('phosphate', 'nitrate')
+"""
+
+DATE_CHUNKS_SQL = r"""
+WITH f AS (
+  SELECT source_file,
+         TRY_CAST(regexp_extract(source_file, '^wqp_([0-9]{4}-[0-9]{2}-[0-9]{2})_([0-9]{4}-[0-9]{2}-[0-9]{2})\.csv$', 1) AS DATE) AS s,
+         TRY_CAST(regexp_extract(source_file, '^wqp_([0-9]{4}-[0-9]{2}-[0-9]{2})_([0-9]{4}-[0-9]{2}-[0-9]{2})\.csv$', 2) AS DATE) AS e
+  FROM (SELECT DISTINCT source_file FROM wq_results)),
+c AS (SELECT source_file, s, e, unnest(range(0, CAST((e - s) // 31 AS BIGINT) + 1)) AS i FROM f WHERE s IS NOT NULL AND e IS NOT NULL AND s <= e)
+SELECT source_file, CAST(i AS INTEGER) AS chunk_no, CAST(s + CAST(31 * i AS INTEGER) AS DATE) AS chunk_start,
+       least(CAST(s + CAST(31 * i + 30 AS INTEGER) AS DATE), e) AS chunk_end
+FROM c
+"""
