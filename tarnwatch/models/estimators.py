@@ -194,6 +194,9 @@ def fit_forest(
         maxDepth=max_depth,
         featureSubsetStrategy="sqrt",
         seed=seed,
+        # Larger node groups per pass mean fewer passes over the data per tree level.
+        maxMemoryInMB=1024,
+        cacheNodeIds=True,
     )
     model = rf.fit(data)
     imp = {c: float(v) for c, v in zip(features, model.featureImportances.toArray())}

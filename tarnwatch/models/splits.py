@@ -52,7 +52,7 @@ def spatial_clusters(points: DataFrame, seed: int = SEED, share: float = 0.3, ma
         return pts.select("pond_id", "lat", "lon", F.lit(0).alias("cluster"))
     k = cluster_count(n, d, share, max_clusters)
     vec = VectorAssembler(inputCols=["lat", "lon"], outputCol="_xy").transform(pts)
-    model = KMeans(k=k, seed=seed, featuresCol="_xy", predictionCol="cluster", maxIter=500, tol=1e-12).fit(vec)
+    model = KMeans(k=k, seed=seed, featuresCol="_xy", predictionCol="cluster", maxIter=500, tol=1e-9).fit(vec)
     return model.transform(vec).select("pond_id", "lat", "lon", F.col("cluster").cast("int").alias("cluster"))
 
 

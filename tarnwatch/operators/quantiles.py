@@ -83,8 +83,14 @@ def _order_statistics(long: DataFrame, counts, wanted, max_bracket, accuracy):
             break
         # Size of each current bracket.
         sizes = _bracket_sizes(long, pending)
-        small = [(t, s) for t, s in zip(pending, sizes) if s[1] <= max_bracket]
-        large = [(t, s) for t, s in zip(pending, sizes) if s[1] > max_bracket]
+        # An approximate bound can miss its rank; such a bracket starts over from the full range.
+        missed = [t for t, s in zip(pending, sizes) if not (s[0] <= t[1] < s[0] + s[1])]
+        kept = [(t, s) for t, s in zip(pending, sizes) if s[0] <= t[1] < s[0] + s[1]]
+        if missed:
+            retry = [(c, r, None, None, 0) for c, r, _lo, _hi, _b in missed]
+            kept += list(zip(retry, _bracket_sizes(long, retry)))
+        small = [(t, s) for t, s in kept if s[1] <= max_bracket]
+        large = [(t, s) for t, s in kept if s[1] > max_bracket]
         if small:
             result.update(_rank_in_brackets(long, [(t[0], t[1], t[2], t[3], s[0]) for t, s in small]))
         pending = _narrow(long, [(t[0], t[1], t[2], t[3], s) for t, s in large], counts, accuracy) if large else []
@@ -131,16 +137,36 @@ def _narrow(long: DataFrame, large, counts, accuracy):
 
 
 def _rank_in_brackets(long: DataFrame, items, force: bool = False):
-    """Rank the values inside each bracket and pick the wanted positions."""
+    """Rank the values inside every bracket in one job and pick the wanted positions.
+
+    Each bracket gets an id; rows are tagged with the id of the bracket they
+    fall in (brackets of one column may overlap, so a row can be tagged more
+    than once), ranked within the id, and matched to the wanted positions.
+    """
     res: dict[tuple[str, int], float] = {}
-    for c, r, lo, hi, below in items:
-        if force:
+    if not items:
+        return res
+    if force:
+        fixed = []
+        for c, r, lo, hi, below in items:
             below = long.where((F.col("c") == F.lit(c)) & (F.col("v") < F.lit(lo))).count() if lo is not None else 0
-        sub = long.where((F.col("c") == F.lit(c)) & _in_bracket(lo, hi)).select("v")
-        pos = r - below
-        w = Window.orderBy("v")
-        row = sub.select("v", F.row_number().over(w).alias("k")).where(F.col("k") == pos + 1).first()
-        res[(c, r)] = float(row["v"])
+            fixed.append((c, r, lo, hi, below))
+        items = fixed
+    brackets: dict[tuple, int] = {}
+    wanted = []
+    for c, r, lo, hi, below in items:
+        bid = brackets.setdefault((c, lo, hi), len(brackets))
+        wanted.append((bid, int(r - below) + 1, c, int(r)))
+    tags = F.array(
+        *[F.when((F.col("c") == F.lit(c)) & _in_bracket(lo, hi), F.lit(bid)) for (c, lo, hi), bid in brackets.items()]
+    )
+    tagged = long.select("v", F.explode(F.filter(tags, lambda t: t.isNotNull())).alias("_b"))
+    ranked = tagged.select("_b", "v", F.row_number().over(Window.partitionBy("_b").orderBy("v")).alias("_k"))
+    spark = long.sparkSession
+    want = spark.createDataFrame(wanted, "_b int, _k int, c string, r long")
+    # One row per wanted rank: a table bounded by the number of requested quantiles.
+    for row in ranked.join(F.broadcast(want), ["_b", "_k"]).select("c", "r", "v").collect():
+        res[(row["c"], int(row["r"]))] = float(row["v"])
     return res
 
 

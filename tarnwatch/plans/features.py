@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tarnwatch.functions import calendar as cal
 from tarnwatch.functions.chemistry import STANDARD_PARAMETERS
-from tarnwatch.operators.quantiles import exact_quantile
+from tarnwatch.operators.quantiles import exact_quantile, quantiles
 from tarnwatch.operators.spatial import nearest_within_degrees
 from tarnwatch.operators.timeseries import asof_nearest as asof_join
 from tarnwatch.operators.timeseries import daily_sums, pooled_trailing_means, trailing_means
@@ -122,6 +122,8 @@ def high_value_counts(rows: DataFrame, value: str, q: float, last_rows: int, ord
     """Flag values strictly above the table-wide ``q`` quantile and count flags over the last rows per pond."""
     thr = exact_quantile(rows, value, q) if threshold is None else threshold
     high = F.coalesce((F.col(value) > F.lit(thr)).cast("int"), F.lit(0)) if thr is not None else F.lit(0)
+    if thr is None:
+        thr = float("nan")
     w = Window.partitionBy("pond_id").orderBy(*order).rowsBetween(-(last_rows - 1), 0)
     return rows.withColumn("threshold", F.lit(thr).cast("double")).withColumn(out, F.sum(high).over(w).cast("int"))
 
@@ -380,11 +382,15 @@ def assemble_features(
         links = link_ponds_to_stations(ponds, stations)
         out = attach_station_flow(out, links, trailing_station_flow(gauge_daily))
     out = with_land_use(out)
-    if edna and "chlorophyll_proxy_14d" in out.columns:
-        out = edna_flags(out)
     order = ["date"]
     if "chlorophyll_proxy_14d" in out.columns:
-        out = high_value_counts(out, "chlorophyll_proxy_14d", 0.8, 30, order, "high_chlor_days_30d").drop("threshold")
+        # Both table-wide thresholds come from one pass over the assembled table.
+        q = quantiles(out, ["chlorophyll_proxy_14d"], [0.7, 0.8])
+        if edna:
+            out = edna_flags(out, threshold=q[("chlorophyll_proxy_14d", 0.7)])
+        out = high_value_counts(
+            out, "chlorophyll_proxy_14d", 0.8, 30, order, "high_chlor_days_30d", threshold=q[("chlorophyll_proxy_14d", 0.8)]
+        ).drop("threshold")
     if "ndvi_mean_14d" in out.columns:
         out = with_trend(out, "ndvi_mean_14d", 14, order, "ndvi_trend_14d")
     return out
@@ -404,11 +410,19 @@ def build_feature_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_features(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Job: build, validate and write the feature table; returns the cleaned table as written."""
+    """Job: build, validate and write the feature table; returns the cleaned table as written.
+
+    The assembled table is written once as a staging table in the output
+    folder, so the quantile pass, the validation report and the final write
+    read it instead of recomputing every join, and a lost executor costs a
+    re-read rather than the whole lineage.
+    """
     from tarnwatch.plans.quality import write_validated
 
     out_dir = out_dir or scratch_path(spark, "features")
-    table = build_feature_table(spark, root)
+    staged = join_path(out_dir, "assembled")
+    build_feature_table(spark, root).write.mode("errorifexists").parquet(staged)
+    table = spark.read.parquet(staged)
     path = write_validated(spark, table, join_path(out_dir, "features"), key_columns=("pond_id", "date"))
     return spark.read.parquet(path)
 

@@ -92,7 +92,7 @@ def spatial_clusters(spark: SparkSession, root: str, seed: int = splits.SEED) ->
 
 def split_rows(rows: DataFrame, seed: int = splits.SEED) -> DataFrame:
     """Every row with its pond's cluster and split; clusters come from the rows' first locations."""
-    clusters = splits.spatial_clusters(splits.first_locations(rows), seed).persist()
+    clusters = splits.spatial_clusters(splits.first_locations(rows), seed)
     held = splits.held_out_clusters(clusters, 0.2, seed)
     return splits.assign_split(rows, clusters, held)
 

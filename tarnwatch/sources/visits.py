@@ -23,7 +23,8 @@ def visit_preference():
     """Ordering that picks one visit per (pond, date).
 
     Latest ``received_at`` first, then the larger label (NULL lowest), then the
-    smaller latitude and longitude; rows equal on all of these are copies.
+    smaller latitude and longitude, then the larger area (NULL lowest), so a
+    recorded area wins over a missing one when everything else ties.
     """
     return F.struct(
         F.col("received_at").alias("r"),
@@ -104,7 +105,7 @@ PANEL_SQL = """
 SELECT pond_id, date, lat, lon, pond_area_m2, toxin_detected, received_at FROM (
   SELECT *, row_number() OVER (
       PARTITION BY pond_id, date
-      ORDER BY received_at DESC, toxin_detected DESC NULLS LAST, lat ASC, lon ASC) AS rn
+      ORDER BY received_at DESC, toxin_detected DESC NULLS LAST, lat ASC, lon ASC, pond_area_m2 DESC NULLS LAST) AS rn
   FROM (
     SELECT *, CAST(CASE
         WHEN regexp_full_match(trim(sample_date), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
