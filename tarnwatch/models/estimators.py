@@ -10,6 +10,7 @@ exactly like the live one.
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
@@ -238,28 +239,34 @@ class CalibratedModel:
         return cur.withColumn(out, mean).drop(*names, *[f"_raw{i}" for i in range(len(self.folds))])
 
 
-def fit_calibrated(base: TrainedModel, train: DataFrame, label: str, k: int = 3, seed: int = SEED) -> CalibratedModel:
+def fit_calibrated(base: TrainedModel, train: DataFrame, label: str, k: int = 3, seed: int = SEED, parallel: int = 3) -> CalibratedModel:
     """Cross-fitted isotonic calibration with ``k`` stratified folds.
 
     Each fold's model is refit on the other folds (weights recomputed, the
     training scaler kept) and an isotonic map from its raw score to the label
-    is fit on the held fold; predictions average the ``k`` maps.
+    is fit on the held fold; predictions average the ``k`` maps.  The folds
+    are independent, so up to ``parallel`` of them are fitted at once; their
+    Spark jobs share the cluster's task slots.
     """
     folded = stratified_folds(train, label, k, seed).persist()
+
+    def one_fold(f: int):
+        fit_rows = folded.where(F.col("fold") != f)
+        held = folded.where(F.col("fold") == f)
+        if base.name == LOGISTIC:
+            m = fit_logistic(fit_rows, base.features, base.medians, label, scaler=base.scaler)
+        else:
+            m = fit_forest(fit_rows, base.features, base.medians, label)
+        raw = _with_raw_score(m, held, "_s")
+        iso = IsotonicRegression(featuresCol="_s", labelCol=label, predictionCol="_c", isotonic=True).fit(
+            raw.select(F.col("_s"), F.col(label).cast("double").alias(label))
+        )
+        return m, iso
+
     try:
-        folds = []
-        for f in range(k):
-            fit_rows = folded.where(F.col("fold") != f)
-            held = folded.where(F.col("fold") == f)
-            if base.name == LOGISTIC:
-                m = fit_logistic(fit_rows, base.features, base.medians, label, scaler=base.scaler)
-            else:
-                m = fit_forest(fit_rows, base.features, base.medians, label)
-            raw = _with_raw_score(m, held, "_s")
-            iso = IsotonicRegression(featuresCol="_s", labelCol=label, predictionCol="_c", isotonic=True).fit(
-                raw.select(F.col("_s"), F.col(label).cast("double").alias(label))
-            )
-            folds.append((m, iso))
+        folded.count()
+        with ThreadPoolExecutor(max_workers=max(1, min(parallel, k))) as pool:
+            folds = list(pool.map(one_fold, range(k)))
         return CalibratedModel(base, folds)
     finally:
         folded.unpersist()

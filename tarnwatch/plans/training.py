@@ -8,6 +8,7 @@ identifiers, coordinates, the label and the earlier model's score.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -32,10 +33,13 @@ def labelled_table(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ preparation
 
 
-def prepare_training_data(spark: SparkSession, root: str) -> DataFrame:
-    """Per candidate feature: its median over the whole table and whether it is kept."""
+def prepare_training_data(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Job: write the median-filled training table (``out_dir/training``) and return, per
+    candidate feature, its median over the whole table and whether it is kept."""
+    out_dir = out_dir or scratch_path(spark, "training-data")
     df = labelled_table(spark, root)
     medians = prepare.fit_medians(df, prepare.candidate_features(df))
+    prepare.filled(df, medians, LABEL, keep=KEY).write.mode("errorifexists").parquet(join_path(out_dir, "training"))
     rows = [(c, m, m is not None) for c, m in medians.items()]
     return spark.createDataFrame(rows, "feature string, median double, kept boolean")
 
@@ -143,17 +147,23 @@ def fit_on_split(
     kept = prepare.kept_features(medians_all)
     medians = {c: medians_all[c] for c in kept}
     train_filled = prepare.filled(train, medians, LABEL, keep=KEY)
-    fitted: dict[str, est.TrainedModel] = {}
-    calibrated: dict[str, est.CalibratedModel] = {}
     for name in models:
+        if name not in (est.LOGISTIC, est.FOREST):
+            raise ValueError(f"unknown model {name!r}")
+
+    def fit_one(name: str):
         if name == est.LOGISTIC:
-            fitted[name] = est.fit_logistic(train_filled, kept, medians, LABEL)
-        elif name == est.FOREST:
-            fitted[name] = est.fit_forest(train_filled, kept, medians, LABEL, seed)
+            model = est.fit_logistic(train_filled, kept, medians, LABEL)
         else:
-            raise ValueError(f"unknown model {name!r}")
-        if calibrate:
-            calibrated[name] = est.fit_calibrated(fitted[name], train_filled, LABEL, 3, seed)
+            model = est.fit_forest(train_filled, kept, medians, LABEL, seed)
+        cal = est.fit_calibrated(model, train_filled, LABEL, 3, seed) if calibrate else None
+        return name, model, cal
+
+    # The models are independent; fitting them side by side keeps the task slots busy.
+    with ThreadPoolExecutor(max_workers=len(models)) as pool:
+        results = list(pool.map(fit_one, models))
+    fitted = {name: model for name, model, _ in results}
+    calibrated = {name: cal for name, _, cal in results if cal is not None}
     return TrainingRun(with_split, kept, medians, fitted, calibrated)
 
 
@@ -174,8 +184,13 @@ def scored_split(run: TrainingRun) -> DataFrame:
 
 
 def compare(run: TrainingRun) -> DataFrame:
-    metrics = evaluate(scored_split(run), "p", LABEL, ["model", "variant", "split"])
-    return metrics.select("model", "variant", "split", "n", "n_positive", "roc_auc", "pr_auc", "brier", "precision_at_20")
+    """Metrics per model, variant and split; the scored rows are materialised once for all metrics."""
+    scored = scored_split(run).persist()
+    metrics = evaluate(scored, "p", LABEL, ["model", "variant", "split"])
+    out = metrics.select("model", "variant", "split", "n", "n_positive", "roc_auc", "pr_auc", "brier", "precision_at_20")
+    rows = out.collect()
+    scored.unpersist()
+    return run.split.sparkSession.createDataFrame(rows, out.schema)
 
 
 def train_and_compare(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

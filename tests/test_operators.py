@@ -225,3 +225,16 @@ def test_spatial_joins_plan_without_nested_loops(spark):
     st = p.select(F.col("pid").cast("string").alias("sid"), F.col("lat").alias("slat"), F.col("lon").alias("slon"))
     plan = nearest_within_degrees(ponds, st, 50.0, "pond_id", "sid", "latitude", "longitude", "slat", "slon", [])._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+
+
+def test_gauge_file_report_counts_blocks_and_readings(spark, tmp_path):
+    from tarnwatch.plans.intake import gauge_file_report
+
+    files = spark.createDataFrame(
+        [("a.rdb", dt.datetime(2024, 8, 1), RDB), ("b.rdb", dt.datetime(2024, 8, 1), "# only comments\n")],
+        "file_name string, fetched_at timestamp, content string",
+    )
+    folder = str(tmp_path / "tables")
+    files.write.parquet(folder + "/gauge_rdb.parquet")
+    got = {r.file_name: (r.n_blocks, r.n_sites, r.n_daily_means) for r in gauge_file_report(spark, folder).collect()}
+    assert got == {"a.rdb": (2, 2, 3), "b.rdb": (0, 0, 0)}

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from compare import assert_same_rows, duck
-from tarnwatch.plans import eda, evaluation, features, quality, scoring
+from tarnwatch.plans import eda, evaluation, features, intake, quality, scoring
 from tarnwatch.sources import chemistry, gauge, satellite, visits
 from tarnwatch.sources import features as export
 
@@ -69,6 +69,8 @@ CASES = {
     "land_use_proxies": (features.land_use_proxies, features.LAND_USE_PROXIES_SQL),
     "nearest_station": (features.nearest_station, features.NEAREST_STATION_SQL),
     "station_nutrients": (features.station_nutrients, features.STATION_NUTRIENTS_SQL),
+    "chemistry_units": (intake.chemistry_units, intake.CHEMISTRY_UNITS_SQL),
+    "scene_usability": (intake.scene_usability, intake.SCENE_USABILITY_SQL),
 }
 
 
