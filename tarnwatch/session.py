@@ -9,10 +9,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Row bound under which a dimension side is broadcast explicitly.  Above it the
-# join is left to the planner (sort-merge, or an adaptive broadcast when the
-# runtime size turns out small).
-BROADCAST_ROW_LIMIT = 2_000_000
+# Row bound under which a narrow dimension side (ids, coordinates, a few
+# values) is broadcast explicitly, a few tens of MB at most.  Above it the join
+# is left to the planner: a sort-merge join whose skewed keys adaptive
+# execution splits, or an adaptive broadcast when the runtime size is small.
+BROADCAST_ROW_LIMIT = 500_000
 
 
 def checkpoint_root(spark: SparkSession) -> str:

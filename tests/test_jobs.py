@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 import os
+import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,7 +13,7 @@ from tarnwatch.plans import eda, features, quality, scoring
 from tarnwatch.sources import chemistry, gauge
 from tarnwatch.sources.features import feature_table
 
-NUMBER = __import__("re").compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+NUMBER = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
 CODES = {"00060": "streamflow", "00065": "gauge_height", "00010": "temperature", "00400": "ph", "00300": "dissolved_oxygen", "63680": "turbidity"}
 
 
