@@ -193,11 +193,32 @@ def compare(run: TrainingRun) -> DataFrame:
     return run.split.sparkSession.createDataFrame(rows, out.schema)
 
 
+def summarise(metrics: DataFrame, n_features: int) -> DataFrame:
+    """One row per model: raw test metrics, calibrated test ROC-AUC and Brier, split sizes."""
+
+    def pick(variant: str, split: str, col: str):
+        return F.max(F.when((F.col("variant") == variant) & (F.col("split") == split), F.col(col)))
+
+    return metrics.groupBy("model").agg(
+        pick("raw", "test", "roc_auc").alias("test_roc_auc"),
+        pick("raw", "test", "pr_auc").alias("test_pr_auc"),
+        pick("raw", "test", "brier").alias("test_brier"),
+        pick("raw", "test", "precision_at_20").alias("test_precision_at_20"),
+        pick("calibrated", "test", "roc_auc").alias("calibrated_test_roc_auc"),
+        pick("calibrated", "test", "brier").alias("calibrated_test_brier"),
+        pick("raw", "train", "n").alias("n_train"),
+        pick("raw", "test", "n").alias("n_test"),
+        F.lit(n_features).alias("n_features"),
+        F.current_timestamp().alias("trained_at"),
+    )
+
+
 def train_and_compare(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Job: fit and calibrate both models on the spatial split, save them, report metrics.
 
-    Writes ``models/<name>`` (pipeline and ordered features) and ``metrics``
-    (JSON lines) under ``out_dir``; returns the metrics as written.
+    Writes ``models/<name>`` (pipeline and ordered features), ``metrics``
+    (JSON lines per model, variant and split) and ``summary`` (one JSON line
+    per model) under ``out_dir``; returns the metrics as written.
     """
     out_dir = out_dir or scratch_path(spark, "training")
     run = fit_on_split(spark, root, calibrate=True)
@@ -205,7 +226,9 @@ def train_and_compare(spark: SparkSession, root: str, out_dir: str | None = None
         for name, model in run.models.items():
             model.save(join_path(out_dir, "models", name))
         path = join_path(out_dir, "metrics")
-        compare(run).coalesce(1).write.mode("errorifexists").json(path)
+        metrics = compare(run)
+        metrics.coalesce(1).write.mode("errorifexists").json(path)
+        summarise(metrics, len(run.features)).coalesce(1).write.mode("errorifexists").json(join_path(out_dir, "summary"))
     finally:
         run.release()
     schema = "model string, variant string, split string, n long, n_positive long, roc_auc double, pr_auc double, brier double, precision_at_20 double"

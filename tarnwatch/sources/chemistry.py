@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tarnwatch.functions.chemistry import standardize_parameter
 from tarnwatch.functions.geo import validate_bbox
 from tarnwatch.functions.parsing import parse_iso_date, parse_number
-from tarnwatch.session import join_path, scratch_path
+from tarnwatch.session import broadcast_if_small, join_path, scratch_path
 from tarnwatch.sources.catalog import read_table
+from tarnwatch.sources.sinks import write_table
 
 # The eight raw columns a result file must carry, with the clean names they
 # take.  Files exported with '/' in the names are accepted as well.
@@ -44,6 +45,40 @@ CLEAN_COLUMNS = (
 SOURCE_NAME = "WQP"
 
 
+def read_result_files(spark: SparkSession, paths, max_columns: int = 256) -> DataFrame:
+    """Landed result CSV files as the raw all-text table, whatever their column order.
+
+    All files are read in one pass as rows of up to ``max_columns`` text
+    fields.  Each file's header row is recognised by the required column
+    names it holds, and every data row is matched to its own file's header by
+    position, so files with reordered or extra columns line up.  Files without
+    a usable header (empty, or missing a required column) contribute no rows.
+    ``source_file`` is the file name and ``fetched_at`` its modification time.
+    """
+    schema = ", ".join(f"_c{i} string" for i in range(max_columns))
+    raw = spark.read.schema(schema).option("header", False).option("mode", "PERMISSIVE").csv(paths)
+    lines = raw.select(
+        F.col("_metadata.file_name").alias("source_file"),
+        F.col("_metadata.file_modification_time").alias("fetched_at"),
+        F.array(*[F.col(f"_c{i}") for i in range(max_columns)]).alias("fields"),
+    )
+    # Fields past the end of a line are NULL; array_contains would then answer NULL, not false.
+    present = F.filter("fields", lambda x: x.isNotNull())
+    is_header = F.array_contains(present, "CharacteristicName") & F.array_contains(present, RESULT_ID)
+    lines = lines.withColumn("_is_header", is_header)
+    headers = lines.where("_is_header").groupBy("source_file").agg(F.first(present).alias("header"))
+    spelled = F.transform("header", lambda h: F.regexp_replace(h, "/", "_"))
+    complete = F.lit(True)
+    for c in [RESULT_ID, *REQUIRED_RAW]:
+        complete = complete & F.array_contains(spelled, c)
+    # One row per landed file.
+    headers = headers.where(complete).select("source_file", spelled.alias("header"))
+    rows = lines.where(~F.col("_is_header")).join(broadcast_if_small(headers), "source_file")
+    record = F.map_from_arrays(F.slice("header", 1, F.size("header")), F.slice("fields", 1, F.size("header")))
+    wanted = [RESULT_ID, *REQUIRED_RAW]
+    return rows.select(*[F.element_at(record, F.lit(c)).alias(c) for c in wanted], "source_file", "fetched_at")
+
+
 def normalize_raw_columns(raw: DataFrame) -> DataFrame:
     """Spell column names with '_' where an export used '/'."""
     renamed = {c: c.replace("/", "_") for c in raw.columns if "/" in c}
@@ -130,14 +165,7 @@ def chemistry(spark: SparkSession, root: str, ingested_at: dt.datetime | None =
 
 def write_chemistry(clean: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write the clean table partitioned by year of the result date."""
-    with_year = clean.withColumn("year", F.year("date"))
-    writer = with_year.repartition("year").write.mode("errorifexists").partitionBy("year")
-    if fmt == "parquet":
-        writer.parquet(path)
-    elif fmt == "csv":
-        writer.option("header", True).csv(path)
-    else:
-        raise ValueError(f"unsupported format {fmt!r}; use 'parquet' or 'csv'")
+    write_table(clean.withColumn("year", F.year("date")), path, fmt, ["year"])
 
 
 def read_written_chemistry(spark: SparkSession, path: str) -> DataFrame:

@@ -238,3 +238,46 @@ def test_gauge_file_report_counts_blocks_and_readings(spark, tmp_path):
     files.write.parquet(folder + "/gauge_rdb.parquet")
     got = {r.file_name: (r.n_blocks, r.n_sites, r.n_daily_means) for r in gauge_file_report(spark, folder).collect()}
     assert got == {"a.rdb": (2, 2, 3), "b.rdb": (0, 0, 0)}
+
+
+def test_result_files_line_up_by_header(spark, tmp_path):
+    from tarnwatch.sources.chemistry import clean_chemistry, read_result_files
+
+    cols = [
+        "ResultIdentifier", "MonitoringLocationIdentifier", "ActivityStartDate", "ActivityStartTime/Time", "CharacteristicName",
+        "ResultMeasureValue", "ResultMeasure/MeasureUnitCode", "LatitudeMeasure", "LongitudeMeasure",
+    ]
+    # Made-up result files: one in the usual order, one reordered with an extra column, one empty, one lacking a column.
+    a = [cols, ["R1", "S1", "2024-07-01", "10:00:00", "Phosphorus", "0.12", "mg/L", "40.1", "-74.2"]]
+    order = [4, 0, 8, 7, 2, 1, 3, 6, 5]
+    b_header = [cols[i] for i in order] + ["Remark"]
+    b_row = ["Nitrate", "R2", "-74.3", "40.2", "2024-07-02", "S2", "", "mg/L", "1.5", "a, quoted remark"]
+    c = []
+    d = [cols[:-1], ["R4", "S4", "2024-07-03", "", "pH", "7.1", "std units", "40.3"]]
+    for name, rows in (("a.csv", a), ("b.csv", [b_header, b_row]), ("c.csv", c), ("d.csv", d)):
+        with open(tmp_path / name, "w") as fh:
+            for r in rows:
+                fh.write(",".join(f'"{x}"' if "," in x else x for x in r) + "\n")
+    raw = read_result_files(spark, str(tmp_path))
+    got = {r.ResultIdentifier: r for r in raw.collect()}
+    assert set(got) == {"R1", "R2"}
+    assert (got["R2"].CharacteristicName, got["R2"].ResultMeasureValue, got["R2"].LongitudeMeasure) == ("Nitrate", "1.5", "-74.3")
+    clean = {r.result_id: (r.parameter_standardized, r.value) for r in clean_chemistry(raw).collect()}
+    assert clean == {"R1": ("phosphate", 0.12), "R2": ("nitrate", 1.5)}
+
+
+def test_site_catalogue_from_rdb_text(spark):
+    from tarnwatch.sources.gauge import catalogue_from_rdb, clean_gauge_sites
+
+    # A made-up catalogue file with a comment, a format line and a padded name.
+    text = "\n".join([
+        "# catalogue",
+        "agency_cd\tsite_no\tstation_nm\tsite_tp_cd\tdec_lat_va\tdec_long_va",
+        "5s\t15s\t50s\t7s\t16s\t16s",
+        "USGS\t010300042\tPOND BROOK AT MILL   \tST\t40.25\t-74.5",
+        "USGS\t010300099\tFAR CREEK\tST\t45.0\t-74.5",
+        "USGS\t010300100\tNO COORDS\tLK\t\t",
+    ])
+    files = spark.createDataFrame([("sites.rdb", text)], "file_name string, content string")
+    got = [tuple(r) for r in clean_gauge_sites(catalogue_from_rdb(files)).collect()]
+    assert got == [("010300042", "POND BROOK AT MILL", 40.25, -74.5, "ST")]
