@@ -16,6 +16,30 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 500_000
 
 
+def cluster_settings(cores: int | None = None) -> dict[str, str]:
+    """Session settings the jobs are written for; callers may override any of them.
+
+    Adaptive execution re-plans at shuffle boundaries: it coalesces small
+    shuffle partitions to ~128 MB, splits skewed join partitions (a pond or
+    station holding a large share of rows), and turns joins into broadcasts
+    when a side turns out small at run time.  Shuffles start with many
+    partitions so that coalescing, not spilling, decides the final count.
+    Time is UTC so dates parsed from text do not shift.
+    """
+    settings = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.files.maxPartitionBytes": "128m",
+        "spark.sql.session.timeZone": "UTC",
+        "spark.ui.enabled": "false",
+    }
+    if cores:
+        settings["spark.sql.shuffle.partitions"] = str(max(200, 4 * cores))
+    return settings
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
