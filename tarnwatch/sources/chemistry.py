@@ -195,20 +195,17 @@ MANIFEST_SCHEMA = "n_records long, columns array<string>, ingestion_source strin
 def write_with_manifest(clean: DataFrame, path: str, fmt: str = "parquet", source: str = SOURCE_NAME) -> DataFrame:
     """Write ``clean`` and a one-row JSON manifest beside it (``<path>_manifest``).
 
-    The row count is taken by an observation while the table is written, so
-    the data is read once.  An unknown format is rejected before anything
-    is written.
+    The row count is read back from the written files (for Parquet a count
+    needs only the file footers), so it describes exactly what was written.
+    An unknown format is rejected before anything is written.
     """
     if fmt not in ("parquet", "csv"):
         raise ValueError(f"unsupported format {fmt!r}; use 'parquet' or 'csv'")
     spark = clean.sparkSession
-    from pyspark.sql import Observation
-
-    obs = Observation("manifest")
-    observed = clean.observe(obs, F.count(F.lit(1)).alias("n_records"))
     created = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    write_chemistry(observed, path, fmt)
-    n = int(obs.get["n_records"])
+    write_chemistry(clean, path, fmt)
+    written = spark.read.parquet(path) if fmt == "parquet" else spark.read.option("header", True).csv(path)
+    n = int(written.count())
     manifest = spark.createDataFrame([(n, list(clean.columns), source, fmt, created)], MANIFEST_SCHEMA)
     manifest.coalesce(1).write.mode("errorifexists").json(path + "_manifest")
     return spark.read.schema(MANIFEST_SCHEMA).json(path + "_manifest")
