@@ -21,6 +21,8 @@ from tarnwatch.functions.geo import EARTH_RADIUS_M, KM_PER_DEGREE, degree_distan
 from tarnwatch.session import broadcast_if_small
 
 _EPS = 1e-9
+# Nearest-neighbour cells are 1 / RING of the search radius wide.
+RING = 4
 
 
 def _cell_range(lo, hi, size: float):
@@ -77,26 +79,32 @@ def nearest_within_degrees(
     Left rows with nothing in range are absent.  Returns ``left_key``, the
     chosen right key, ``distance_km`` and ``right_cols``.
     """
-    cell = max_km / KM_PER_DEGREE
-    offsets = F.array(*[F.lit(i) for i in (-1, 0, 1)])
-    l_sel = left.select(
+    # Cells are a quarter of the search radius, so a crowded area spreads over
+    # many join keys; the (usually much smaller) right side is copied to the
+    # 9 x 9 cells a radius can reach, and left rows are keyed by their own cell
+    # without being copied.
+    ring = RING
+    cell = max_km / KM_PER_DEGREE / ring
+    offsets = F.sequence(F.lit(-ring), F.lit(ring))
+    l_cells = left.select(
         F.col(left_key).alias("_lk"),
         F.col(left_lat).alias("_llat"),
         F.col(left_lon).alias("_llon"),
-    ).where(F.col("_llat").isNotNull() & F.col("_llon").isNotNull())
-    l_cells = l_sel.select(
+    ).where(F.col("_llat").isNotNull() & F.col("_llon").isNotNull()).select(
         "*",
-        F.explode(F.transform(offsets, lambda o: F.floor(F.col("_llat") / cell).cast("long") + o)).alias("_cy"),
-    ).select("*", F.explode(F.transform(offsets, lambda o: F.floor(F.col("_llon") / cell).cast("long") + o)).alias("_cx"))
+        F.floor(F.col("_llat") / cell).cast("long").alias("_cy"),
+        F.floor(F.col("_llon") / cell).cast("long").alias("_cx"),
+    )
     r_sel = right.where(F.col(right_lat).isNotNull() & F.col(right_lon).isNotNull()).select(
         F.col(right_key).alias("_rk"),
         F.col(right_lat).alias("_rlat"),
         F.col(right_lon).alias("_rlon"),
         *[F.col(c) for c in right_cols],
-        F.floor(F.col(right_lat) / cell).cast("long").alias("_cy"),
-        F.floor(F.col(right_lon) / cell).cast("long").alias("_cx"),
     )
-    cand = l_cells.join(broadcast_if_small(r_sel), ["_cy", "_cx"])
+    r_cells = r_sel.select(
+        "*", F.explode(F.transform(offsets, lambda o: F.floor(F.col("_rlat") / cell).cast("long") + o)).alias("_cy")
+    ).select("*", F.explode(F.transform(offsets, lambda o: F.floor(F.col("_rlon") / cell).cast("long") + o)).alias("_cx"))
+    cand = l_cells.join(broadcast_if_small(r_cells), ["_cy", "_cx"])
     cand = cand.withColumn("distance_km", degree_distance_km("_llat", "_llon", "_rlat", "_rlon")).where(
         F.col("distance_km") <= F.lit(max_km)
     )

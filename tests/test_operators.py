@@ -9,6 +9,8 @@ import random
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tarnwatch.functions.chemistry import standardize_parameter
@@ -281,3 +283,39 @@ def test_site_catalogue_from_rdb_text(spark):
     files = spark.createDataFrame([("sites.rdb", text)], "file_name string, content string")
     got = [tuple(r) for r in clean_gauge_sites(catalogue_from_rdb(files)).collect()]
     assert got == [("010300042", "POND BROOK AT MILL", 40.25, -74.5, "ST")]
+
+
+_coord = st.tuples(st.floats(39.0, 39.6), st.floats(-74.6, -74.0))
+
+
+@settings(max_examples=6, deadline=None)
+@given(ponds=st.lists(_coord, min_size=1, max_size=25), stations=st.lists(_coord, min_size=0, max_size=12), km=st.sampled_from([5.0, 20.0, 50.0]))
+def test_nearest_within_degrees_equals_brute_force(spark, ponds, stations, km):
+    left = spark.createDataFrame([(f"p{i}", a, b) for i, (a, b) in enumerate(ponds)], "pond_id string, latitude double, longitude double")
+    right = spark.createDataFrame([(f"s{i:02d}", a, b) for i, (a, b) in enumerate(stations)], "sid string, slat double, slon double")
+    got = {r.pond_id: r.sid for r in nearest_within_degrees(left, right, km, "pond_id", "sid", "latitude", "longitude", "slat", "slon", []).collect()}
+    want = {}
+    for i, (a, b) in enumerate(ponds):
+        best = min(((111.0 * math.sqrt((a - c) ** 2 + (b - e) ** 2), f"s{j:02d}") for j, (c, e) in enumerate(stations)), default=None)
+        if best is not None and best[0] <= km:
+            want[f"p{i}"] = best[1]
+    assert got == want
+
+
+@settings(max_examples=6, deadline=None)
+@given(
+    left=st.lists(st.tuples(st.sampled_from("abc"), st.integers(0, 60)), min_size=0, max_size=30),
+    right=st.lists(st.tuples(st.sampled_from("abd"), st.integers(0, 60), st.floats(-5, 5)), min_size=0, max_size=30),
+)
+def test_asof_join_keeps_every_left_row(spark, left, right):
+    base = d("2024-01-01")
+    ldf = spark.createDataFrame([(k, base + dt.timedelta(days=t)) for k, t in left], "k string, t date")
+    # The right side holds one row per key and day, as the operator requires.
+    one = {(k, t): v for k, t, v in right}
+    rdf = spark.createDataFrame([(k, base + dt.timedelta(days=t), v) for (k, t), v in one.items()], "k string, rt date, v double")
+    out = asof_nearest(ldf, rdf, ["k"], "t", "rt", ["v"], 7).collect()
+    assert sorted((r.k, r.t) for r in out) == sorted((k, base + dt.timedelta(days=t)) for k, t in left)
+    for r in out:
+        cands = sorted((abs((base + dt.timedelta(days=t) - r.t).days), t) for (k, t) in one if k == r.k and abs((base + dt.timedelta(days=t) - r.t).days) <= 7)
+        want = base + dt.timedelta(days=cands[0][1]) if cands else None
+        assert r.matched_date == want
