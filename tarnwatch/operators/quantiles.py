@@ -89,8 +89,13 @@ def _order_statistics(long: DataFrame, counts, wanted, max_bracket, accuracy):
         if missed:
             retry = [(c, r, None, None, 0) for c, r, _lo, _hi, _b in missed]
             kept += list(zip(retry, _bracket_sizes(long, retry)))
+        # A bracket holding one distinct value (a heavily repeated value) answers its rank directly,
+        # however many copies it holds.
+        for t, s in kept:
+            if s[1] > max_bracket and s[2] is not None and s[2] == s[3]:
+                result[(t[0], t[1])] = float(s[2])
         small = [(t, s) for t, s in kept if s[1] <= max_bracket]
-        large = [(t, s) for t, s in kept if s[1] > max_bracket]
+        large = [(t, s) for t, s in kept if s[1] > max_bracket and not (s[2] is not None and s[2] == s[3])]
         if small:
             result.update(_rank_in_brackets(long, [(t[0], t[1], t[2], t[3], s[0]) for t, s in small]))
         pending = _narrow(long, [(t[0], t[1], t[2], t[3], s) for t, s in large], counts, accuracy) if large else []
@@ -113,16 +118,19 @@ def _bracket_sizes(long: DataFrame, pending):
     for i, (c, _r, lo, hi, _below) in enumerate(pending):
         is_c = F.col("c") == F.lit(c)
         below = is_c & (F.col("v") < F.lit(lo)) if lo is not None else F.lit(False)
+        inside = is_c & _in_bracket(lo, hi)
         aggs.append(F.count_if(below).alias(f"b{i}"))
-        aggs.append(F.count_if(is_c & _in_bracket(lo, hi)).alias(f"n{i}"))
+        aggs.append(F.count_if(inside).alias(f"n{i}"))
+        aggs.append(F.min(F.when(inside, F.col("v"))).alias(f"lo{i}"))
+        aggs.append(F.max(F.when(inside, F.col("v"))).alias(f"hi{i}"))
     row = long.agg(*aggs).first()
-    return [(int(row[f"b{i}"]), int(row[f"n{i}"])) for i in range(len(pending))]
+    return [(int(row[f"b{i}"]), int(row[f"n{i}"]), row[f"lo{i}"], row[f"hi{i}"]) for i in range(len(pending))]
 
 
 def _narrow(long: DataFrame, large, counts, accuracy):
     """New, tighter brackets from approximate quantiles of the current ones."""
     out = []
-    for c, r, lo, hi, (below, inside) in large:
+    for c, r, lo, hi, (below, inside, _vmin, _vmax) in large:
         sub = long.where((F.col("c") == F.lit(c)) & _in_bracket(lo, hi))
         local = (r - below) / max(inside - 1, 1)
         eps = 2.0 / accuracy

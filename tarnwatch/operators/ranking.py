@@ -15,6 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 ROWS_PER_BUCKET = 200_000
 MAX_BITS = 20
@@ -35,20 +36,27 @@ def rank_within_groups(
     total_rows: int | None = None,
     rows_per_bucket: int = ROWS_PER_BUCKET,
 ) -> DataFrame:
-    """Add a 0-based rank by ``order`` (a LONG column) and the group size.
+    """Add a 0-based rank by ``order`` (a LONG column over ``df``'s columns) and the group size.
 
-    Rows equal in ``order`` get distinct ranks in arbitrary order.
+    Identical rows are first counted once with their multiplicity and expanded
+    again after ranking, so a mass of copies is never sorted in one task.  Rows
+    equal in ``order`` get distinct ranks in arbitrary order.
     """
+    cols = df.columns
+    if any(isinstance(f.dataType, T.MapType) for f in df.schema.fields):
+        weighted = df.withColumn("_w", F.lit(1).cast("long"))
+    else:
+        weighted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_w"))
     n = df.count() if total_rows is None else total_rows
     bits = max(0, min(MAX_BITS, math.ceil(math.log2(max(n / rows_per_bucket, 1.0)))))
     # A text key so that a NULL group is a group of its own in the offset join.
-    keyed = df.withColumn("_h", order.cast("long")).withColumn("_g", F.coalesce(F.col(group).cast("string"), F.lit("\u0000")))
+    keyed = weighted.withColumn("_h", order.cast("long")).withColumn("_g", F.coalesce(F.col(group).cast("string"), F.lit("\u0000")))
     if bits == 0:
         keyed = keyed.withColumn("_bk", F.lit(0))
     else:
         # Flipping the sign bit makes the unsigned top bits follow signed order.
         keyed = keyed.withColumn("_bk", F.shiftrightunsigned(F.col("_h").bitwiseXOR(F.lit(_SIGN)), 64 - bits).cast("int"))
-    sizes = keyed.groupBy("_g", "_bk").agg(F.count(F.lit(1)).alias("_n"))
+    sizes = keyed.groupBy("_g", "_bk").agg(F.sum("_w").alias("_n"))
     before = Window.partitionBy("_g").orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy("_g")
     offsets = sizes.select(
@@ -59,5 +67,7 @@ def rank_within_groups(
     )
     # At most (groups x 2^bits) rows, a bound fixed by MAX_BITS and the group count.
     joined = keyed.join(F.broadcast(offsets), ["_g", "_bk"], "inner")
-    within = F.row_number().over(Window.partitionBy("_g", "_bk").orderBy("_h")) - 1
-    return joined.withColumn(rank_col, (F.col("_off") + within).cast("long")).drop("_g", "_h", "_bk", "_off")
+    running = Window.partitionBy("_g", "_bk").orderBy("_h").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    started = joined.withColumn("_start", F.col("_off") + F.sum("_w").over(running) - F.col("_w"))
+    expanded = started.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_w") - 1)).alias("_i"))
+    return expanded.withColumn(rank_col, (F.col("_start") + F.col("_i")).cast("long")).select(*cols, size_col, rank_col)

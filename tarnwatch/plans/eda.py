@@ -239,21 +239,23 @@ def pond_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def history(df: DataFrame, pond_id: str) -> DataFrame:
-    """One pond's rows numbered by date without a global sort in one task.
+    """One pond's rows numbered by date without sorting them in one task.
 
-    Row counts per date are small (one row per date and repeats); their
-    running totals give each date's offset, and rows are numbered within date.
+    Identical rows are counted once with their multiplicity; per-date totals
+    (one row per date) give each date's offset; distinct rows are numbered
+    within their date and copies expanded afterwards, so neither a hot date
+    nor a mass of repeated rows is sorted in a single task.
     """
-    rows = df.where(F.col("pond_id") == F.lit(pond_id)).select(
-        "date", "chlorophyll_proxy_14d", "ndvi_mean_14d", "phosphate_mean_7d", "nitrate_mean_7d", LABEL
-    )
-    per_date = rows.groupBy("date").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = per_date.select("date", (F.sum("_n").over(Window.orderBy("date").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"))
-    within = F.row_number().over(
-        Window.partitionBy("date").orderBy("chlorophyll_proxy_14d", "ndvi_mean_14d", "phosphate_mean_7d", "nitrate_mean_7d", LABEL)
-    )
-    numbered = rows.join(F.broadcast(offsets), "date").withColumn("seq", (F.coalesce("_off", F.lit(0)) + within).cast("int"))
-    return numbered.select("seq", "date", "chlorophyll_proxy_14d", "ndvi_mean_14d", "phosphate_mean_7d", "nitrate_mean_7d", LABEL)
+    cols = ["date", "chlorophyll_proxy_14d", "ndvi_mean_14d", "phosphate_mean_7d", "nitrate_mean_7d", LABEL]
+    rows = df.where(F.col("pond_id") == F.lit(pond_id)).select(*cols)
+    distinct = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("_w"))
+    per_date = distinct.groupBy("date").agg(F.sum("_w").alias("_n"))
+    offsets = per_date.select("date", F.coalesce(F.sum("_n").over(Window.orderBy("date").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
+    within = Window.partitionBy("date").orderBy(*cols[1:]).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # One row per date of one pond: a calendar-bounded table.
+    started = distinct.join(F.broadcast(offsets), "date").withColumn("_start", F.col("_off") + F.sum("_w").over(within) - F.col("_w"))
+    expanded = started.select("*", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_w"))).alias("_i"))
+    return expanded.select((F.col("_start") + F.col("_i")).cast("int").alias("seq"), *cols)
 
 
 def pond_history(spark: SparkSession, root: str, pond_id: str = "NP000000000") -> DataFrame:

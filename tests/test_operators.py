@@ -319,3 +319,17 @@ def test_asof_join_keeps_every_left_row(spark, left, right):
         cands = sorted((abs((base + dt.timedelta(days=t) - r.t).days), t) for (k, t) in one if k == r.k and abs((base + dt.timedelta(days=t) - r.t).days) <= 7)
         want = base + dt.timedelta(days=cands[0][1]) if cands else None
         assert r.matched_date == want
+
+
+def test_copies_are_ranked_and_quantiled_without_one_big_sort(spark):
+    # Made-up rows where one repeated row is a third of the table.
+    rows = [(1, 7.0)] * 400 + [(1, float(i)) for i in range(400)] + [(0, float(i)) for i in range(400)]
+    df = spark.createDataFrame(rows, "g int, v double")
+    ranked = rank_within_groups(df, "g", seeded_hash(["g", "v"], 3), "r", "n", rows_per_bucket=20).collect()
+    for g in (0, 1):
+        ranks = sorted(r.r for r in ranked if r.g == g)
+        assert ranks == list(range(len(ranks)))
+    q = quantiles(df, ["v"], [0.5, 0.25], max_bracket=50, accuracy=100)
+    vals = np.array([v for _, v in rows])
+    assert q[("v", 0.5)] == float(np.quantile(vals, 0.5))
+    assert math.isclose(q[("v", 0.25)], float(np.quantile(vals, 0.25)), abs_tol=1e-12)
