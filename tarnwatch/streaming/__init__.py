@@ -2,9 +2,11 @@
 
 Landed files are read as a file stream.  Each micro-batch is cleaned as in the
 batch jobs, reduced to one row per key, and written as that batch's slice of
-a change log (``changes/batch_id=N``), overwriting the slice if the batch is
-replayed after a failure, so a restart neither loses nor doubles a batch.
-The current table is the change log reduced by the batch jobs' own merge
-rule, which is associative, so batches may arrive in any order and late
-results still apply.  ``compact`` folds the log into one snapshot slice.
+a change log (``changes/batch_id=N/attempt=...``) followed by a commit marker.
+A batch replayed after a failure writes a new attempt beside the old one and
+nothing is deleted; only committed attempts are read, and a repeated attempt
+holds the same rows.  The current table is the change log reduced by the
+batch jobs' own merge rule, which is associative and idempotent, so batches
+may arrive in any order, late results still apply, and a restart neither
+loses nor doubles a result.
 """
