@@ -101,15 +101,18 @@ class TrainedModel:
         return PipelineModel(stages=[prep, assemble, self.estimator])
 
     def save(self, path: str) -> None:
-        """The pipeline under ``path/pipeline`` and the ordered feature list, medians and scaler as JSON."""
-        self.pipeline().write().overwrite().save(f"{path}/pipeline")
+        """The pipeline under ``path/pipeline`` and the ordered feature list, medians and scaler as JSON.
+
+        Existing output at ``path`` is never replaced; saving there again is an error.
+        """
+        self.pipeline().write().save(f"{path}/pipeline")
         meta = {
             "name": self.name,
             "features": self.features,
             "medians": self.medians,
             "scaler": None if self.scaler is None else {"means": self.scaler.means, "scales": self.scaler.scales},
         }
-        _active_session().createDataFrame([(json.dumps(meta),)], "value string").coalesce(1).write.mode("overwrite").text(f"{path}/meta")
+        _active_session().createDataFrame([(json.dumps(meta),)], "value string").coalesce(1).write.mode("errorifexists").text(f"{path}/meta")
 
     # Linear models only: the probability as a JVM expression over filled, scaled columns.
     def linear_margin(self, inputs: dict[str, Column]) -> Column:
