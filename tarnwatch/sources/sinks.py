@@ -15,8 +15,10 @@ def check_format(fmt: str) -> str:
     return fmt
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] = (), mode: str = "errorifexists") -> str:
-    """Write ``df`` to ``path``; an unknown format is rejected before anything is written.
+def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] = ()) -> str:
+    """Write ``df`` to a new ``path``; an unknown format is rejected before anything is written.
+
+    Existing data at ``path`` is never replaced: writing there is an error.
 
     With partition columns the rows are first shuffled by them, so each
     partition folder gets few, large files instead of one file per task.
@@ -24,7 +26,7 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Se
     check_format(fmt)
     parts = list(partition_by)
     data = df.repartition(*parts) if parts else df
-    writer = data.write.mode(mode)
+    writer = data.write.mode("errorifexists")
     if parts:
         writer = writer.partitionBy(*parts)
     if fmt == "csv":
