@@ -144,6 +144,18 @@ def positive_probability(scored: DataFrame, out: str) -> DataFrame:
     return scored.withColumn(out, vector_to_array(F.col("probability"))[1])
 
 
+def spread_over_slots(df: DataFrame) -> DataFrame:
+    """Repartition a training input that has fewer partitions than the session has task slots.
+
+    A forest makes one pass over its input per tree level, each aggregating
+    split statistics for up to a hundred trees; an input held in one or two
+    partitions would run each pass as one or two tasks.  Large inputs already
+    have many partitions and are left as they are.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+
+
 def _assembled(rows: DataFrame, model_inputs: dict[str, Column], label: str, weights: dict[int, float]) -> DataFrame:
     cols = [e.alias(f"_in_{c}") for c, e in model_inputs.items()]
     out = rows.select(*cols, F.col(label).cast("double").alias(label), weight_column(label, weights).alias("_w"))
@@ -189,7 +201,7 @@ def fit_forest(
     """Balanced-weight random forest: square-root feature subsets per split."""
     weights = balanced_weights(class_counts(train, label))
     inputs = {c: F.col(c).cast("double") for c in features}
-    data = _assembled(train, inputs, label, weights)
+    data = spread_over_slots(_assembled(train, inputs, label, weights))
     rf = RandomForestClassifier(
         featuresCol=_VEC,
         labelCol=label,
