@@ -207,7 +207,8 @@ def rolling_nutrients(spark: SparkSession, root: str) -> DataFrame:
     obs = visits.panel(spark, root).select(*KEY)
     rolled = rolling_pooled_nutrients(chemistry_pivot(spark, root))
     cols = [f"{n}_mean_{w}d" for n in ("phosphate", "nitrate") for w in WINDOWS]
-    return obs.join(broadcast_if_small(rolled.select("date", *cols)), "date", "left").select(*KEY, *cols)
+    # One row per calendar day: bounded by the date range.
+    return obs.join(F.broadcast(rolled.select("date", *cols)), "date", "left").select(*KEY, *cols)
 
 
 def carried_forward_nutrients(pivot: DataFrame, nutrients=("phosphate", "nitrate")) -> DataFrame:
@@ -228,7 +229,8 @@ def carried_forward_nutrients(pivot: DataFrame, nutrients=("phosphate", "nitrate
 def nutrient_latest(spark: SparkSession, root: str) -> DataFrame:
     obs = visits.panel(spark, root).select(*KEY)
     daily = carried_forward_nutrients(chemistry_pivot(spark, root))
-    return obs.join(broadcast_if_small(daily), "date", "left").select(*KEY, "phosphate_latest", "nitrate_latest")
+    # One row per calendar day: bounded by the date range.
+    return obs.join(F.broadcast(daily), "date", "left").select(*KEY, "phosphate_latest", "nitrate_latest")
 
 
 # --------------------------------------------------------------------------- land use
@@ -355,16 +357,18 @@ def station_nutrients(spark: SparkSession, root: str, max_km: float = 50.0) -> D
 # --------------------------------------------------------------------------- composite
 
 
-def assemble_features(
+def assemble_base(
     obs: DataFrame,
     series: DataFrame | None = None,
     chemistry_clean: DataFrame | None = None,
     gauge_daily: DataFrame | None = None,
     ponds: DataFrame | None = None,
     stations: DataFrame | None = None,
-    edna: bool = True,
 ) -> DataFrame:
-    """The feature table: one row per observation, optional blocks switched on by their inputs."""
+    """Calendar, satellite, chemistry, flow and land-use columns: one row per observation.
+
+    Optional blocks are switched on by their inputs.
+    """
     out = with_calendar(obs)
     if series is not None:
         daily = sentinel_daily(series)
@@ -376,15 +380,24 @@ def assemble_features(
         pivot = pivot_chemistry(chemistry_clean)
         rolled_chem = rolling_pooled_nutrients(pivot)
         chem_cols = [f"{n}_mean_{w}d" for n in ("phosphate", "nitrate") for w in WINDOWS]
-        out = out.join(broadcast_if_small(rolled_chem.select("date", *chem_cols)), "date", "left")
-        out = out.join(broadcast_if_small(carried_forward_nutrients(pivot)), "date", "left")
+        # Both pooled tables hold one row per calendar day, so their size is bounded by the date range.
+        out = out.join(F.broadcast(rolled_chem.select("date", *chem_cols)), "date", "left")
+        out = out.join(F.broadcast(carried_forward_nutrients(pivot)), "date", "left")
     if gauge_daily is not None and ponds is not None and stations is not None:
         links = link_ponds_to_stations(ponds, stations)
         out = attach_station_flow(out, links, trailing_station_flow(gauge_daily))
-    out = with_land_use(out)
+    return with_land_use(out)
+
+
+def add_persistence(base: DataFrame, edna: bool = True) -> DataFrame:
+    """Gene-proxy flag, high-chlorophyll counts and the NDVI slope, from table-wide thresholds.
+
+    Both thresholds come from one pass over ``base``; pass a materialised
+    table so the pass does not recompute its joins.
+    """
+    out = base
     order = ["date"]
     if "chlorophyll_proxy_14d" in out.columns:
-        # Both table-wide thresholds come from one pass over the assembled table.
         q = quantiles(out, ["chlorophyll_proxy_14d"], [0.7, 0.8])
         if edna:
             out = edna_flags(out, threshold=q[("chlorophyll_proxy_14d", 0.7)])
@@ -396,33 +409,48 @@ def assemble_features(
     return out
 
 
+def assemble_features(
+    obs: DataFrame,
+    series: DataFrame | None = None,
+    chemistry_clean: DataFrame | None = None,
+    gauge_daily: DataFrame | None = None,
+    ponds: DataFrame | None = None,
+    stations: DataFrame | None = None,
+    edna: bool = True,
+) -> DataFrame:
+    """The feature table: one row per observation, optional blocks switched on by their inputs."""
+    return add_persistence(assemble_base(obs, series, chemistry_clean, gauge_daily, ponds, stations), edna)
+
+
+def _inputs(spark: SparkSession, root: str) -> dict:
+    return {
+        "obs": visits.panel(spark, root),
+        "series": sat.series_from_tables(spark, root),
+        "chemistry_clean": chem.chemistry(spark, root),
+        "gauge_daily": gauge.daily_values(spark, root),
+        "ponds": read_table(spark, root, "pond_sites"),
+        "stations": gauge.gauge_stations(spark, root),
+    }
+
+
 def build_feature_table(spark: SparkSession, root: str) -> DataFrame:
-    obs = visits.panel(spark, root)
-    series = sat.series_from_tables(spark, root)
-    return assemble_features(
-        obs,
-        series=series,
-        chemistry_clean=chem.chemistry(spark, root),
-        gauge_daily=gauge.daily_values(spark, root),
-        ponds=read_table(spark, root, "pond_sites"),
-        stations=gauge.gauge_stations(spark, root),
-    )
+    return assemble_features(**_inputs(spark, root))
 
 
 def build_features(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Job: build, validate and write the feature table; returns the cleaned table as written.
 
-    The assembled table is written once as a staging table in the output
-    folder, so the quantile pass, the validation report and the final write
-    read it instead of recomputing every join, and a lost executor costs a
-    re-read rather than the whole lineage.
+    The joined base table is written once as a staging table in the output
+    folder; the threshold pass, the persistence windows, the validation report
+    and the final write read it instead of recomputing every join, and a lost
+    executor costs a re-read rather than the whole lineage.
     """
     from tarnwatch.plans.quality import write_validated
 
     out_dir = out_dir or scratch_path(spark, "features")
     staged = join_path(out_dir, "assembled")
-    build_feature_table(spark, root).write.mode("errorifexists").parquet(staged)
-    table = spark.read.parquet(staged)
+    assemble_base(**_inputs(spark, root)).write.mode("errorifexists").parquet(staged)
+    table = add_persistence(spark.read.parquet(staged))
     path = write_validated(spark, table, join_path(out_dir, "features"), key_columns=("pond_id", "date"))
     return spark.read.parquet(path)
 
