@@ -176,3 +176,16 @@ def test_build_features_has_one_row_per_observation(spark, data_dir, tmp_path):
         assert c in table.columns
     # Gene flags without measurements are constant, so validation drops them.
     assert "edna_sxt_detected" not in table.columns
+
+
+def test_feature_csv_round_trip(spark, data_dir, tmp_path):
+    from tarnwatch.sources.features import read_feature_csv
+
+    folder = os.path.join(data_dir, "odd")
+    raw = spark.read.parquet(os.path.join(folder, "feature_rows.parquet"))
+    raw.write.option("header", True).csv(str(tmp_path / "export"))
+    from_csv = read_feature_csv(spark, str(tmp_path / "export"))
+    typed = feature_table(spark, folder)
+    assert from_csv.schema == typed.schema
+    key = lambda r: tuple((x is None, str(x)) for x in r)
+    assert sorted(from_csv.collect(), key=key) == sorted(typed.collect(), key=key)
