@@ -145,12 +145,13 @@ def positive_probability(scored: DataFrame, out: str) -> DataFrame:
 
 
 def spread_over_slots(df: DataFrame) -> DataFrame:
-    """Repartition a training input that has fewer partitions than the session has task slots.
+    """Repartition an input that has fewer partitions than the session has task slots.
 
     A forest makes one pass over its input per tree level, each aggregating
-    split statistics for up to a hundred trees; an input held in one or two
-    partitions would run each pass as one or two tasks.  Large inputs already
-    have many partitions and are left as they are.
+    split statistics for up to a hundred trees, and scoring runs every tree
+    for every row; an input held in one or two partitions would do that work
+    in one or two tasks.  Large inputs already have many partitions and are
+    left as they are.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df

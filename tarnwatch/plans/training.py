@@ -141,7 +141,7 @@ def fit_on_split(
     The split table is persisted once and shared by every model.
     """
     df = labelled_table(spark, root)
-    with_split = split_rows(df, seed).persist()
+    with_split = est.spread_over_slots(split_rows(df, seed)).persist()
     train = with_split.where(F.col("split") == "train")
     medians_all = prepare.fit_medians(train, prepare.candidate_features(df))
     kept = prepare.kept_features(medians_all)
@@ -284,7 +284,7 @@ def model_roundtrip(spark: SparkSession, root: str, out_dir: str | None = None)
     """Save each model, reload it, and compare live and reloaded probabilities on every export row."""
     out_dir = out_dir or scratch_path(spark, "roundtrip")
     run = fit_on_split(spark, root)
-    rows = feature_table(spark, root).withColumn("_row", F.monotonically_increasing_id())
+    rows = est.spread_over_slots(feature_table(spark, root)).withColumn("_row", F.monotonically_increasing_id()).persist()
     parts = []
     try:
         for name, model in run.models.items():
@@ -300,6 +300,7 @@ def model_roundtrip(spark: SparkSession, root: str, out_dir: str | None = None)
             parts.append((name, int(diff["n_rows"]), float(diff["max_abs_diff"] or 0.0), len(meta["features"])))
     finally:
         run.release()
+        rows.unpersist()
     return spark.createDataFrame(parts, "model string, n_rows long, max_abs_diff double, n_features int")
 
 
