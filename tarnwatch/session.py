@@ -34,6 +34,8 @@ def cluster_settings(cores: int | None = None) -> dict[str, str]:
         "spark.sql.files.maxPartitionBytes": "128m",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
+        # Checkpoint files of DataFrames that are no longer referenced are removed by Spark itself.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     if cores:
         settings["spark.sql.shuffle.partitions"] = str(max(200, 4 * cores))

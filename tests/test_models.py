@@ -169,3 +169,10 @@ def test_risk_formulas_on_edges(spark):
     assert [r.t for r in got] == ["high", "medium", "high", None]
     assert [r.b for r in got] == ["medium", "medium", "high", None]
     assert math.isclose(got[0].s, 70.0) and math.isclose(got[1].s, 40.0) and got[2].s == 100.0 and got[3].s is None
+
+
+def test_forest_ranks_a_water_quality_driver_in_its_top_three(spark, data_dir):
+    rows = training.train_random_forest(spark, os.path.join(data_dir, "sf0.01")).collect()
+    assert math.isclose(sum(r.importance for r in rows), 1.0, rel_tol=1e-9)
+    top = [r.feature for r in sorted(rows, key=lambda r: (-r.importance, r.feature))[:3]]
+    assert {"chlorophyll_proxy_14d", "phosphate_mean_7d", "nitrate_mean_7d"} & set(top)
