@@ -8,5 +8,7 @@ nothing is deleted; only committed attempts are read, and a repeated attempt
 holds the same rows.  The current table is the change log reduced by the
 batch jobs' own merge rule, which is associative and idempotent, so batches
 may arrive in any order, late results still apply, and a restart neither
-loses nor doubles a result.
+loses nor doubles a result.  A snapshot (``compact_chemistry``,
+``compact_visits``) writes the reduced log as a new folder; readers then use
+the latest snapshot plus the batches after it.
 """
