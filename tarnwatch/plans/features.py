@@ -92,19 +92,47 @@ def _lookup(obs: DataFrame, rolled: DataFrame, cols: list[str]) -> DataFrame:
     return obs.join(rolled.select(*KEY, *cols), KEY, "left")
 
 
-def rolling_ndvi(spark: SparkSession, root: str) -> DataFrame:
-    obs, daily = _series_tables(spark, root)
-    return _lookup(obs, rolling_satellite(daily), [f"ndvi_mean_{w}d" for w in WINDOWS])
+def with_observation_days(daily: DataFrame, obs: DataFrame) -> DataFrame:
+    """The daily sums plus an empty day for every observation date without a reading.
 
+    Frames then end on every observation date, so a trailing value exists
+    there even without a same-day reading (it still needs readings inside the
+    frame).  Each pond keeps at most one row per calendar day.
+    """
+    sums = [c for c in daily.columns if c not in KEY]
+    empty = obs.select(*KEY).distinct().select(*KEY, *[F.lit(None).cast(daily.schema[c].dataType).alias(c) for c in sums])
+    aggs = [F.sum(c).alias(c) for c in sums]
+    return daily.unionByName(empty).groupBy(*KEY).agg(*aggs)
 
-def ndvi_anomaly(spark: SparkSession, root: str) -> DataFrame:
-    obs, daily = _series_tables(spark, root)
-    return _lookup(obs, rolling_satellite(daily), [f"ndvi_anomaly_{w}d" for w in WINDOWS])
 
+def rolled_at_observations(spark: SparkSession, root: str, lookup: str = "exact") -> tuple[DataFrame, DataFrame]:
+    """Observations and the rolled satellite table to look them up in.
 
-def rolling_chlorophyll(spark: SparkSession, root: str) -> DataFrame:
+    ``lookup='exact'`` evaluates frames only on reading days, so an
+    observation without a same-day reading gets NULL; ``'trailing'`` also
+    evaluates them on observation days.
+    """
+    if lookup not in ("exact", "trailing"):
+        raise ValueError(f"unknown lookup {lookup!r}")
     obs, daily = _series_tables(spark, root)
-    return _lookup(obs, rolling_satellite(daily), [f"chlorophyll_proxy_{w}d" for w in WINDOWS])
+    if lookup == "trailing":
+        daily = with_observation_days(daily, obs)
+    return obs, rolling_satellite(daily)
+
+
+def rolling_ndvi(spark: SparkSession, root: str, lookup: str = "exact") -> DataFrame:
+    obs, rolled = rolled_at_observations(spark, root, lookup)
+    return _lookup(obs, rolled, [f"ndvi_mean_{w}d" for w in WINDOWS])
+
+
+def ndvi_anomaly(spark: SparkSession, root: str, lookup: str = "exact") -> DataFrame:
+    obs, rolled = rolled_at_observations(spark, root, lookup)
+    return _lookup(obs, rolled, [f"ndvi_anomaly_{w}d" for w in WINDOWS])
+
+
+def rolling_chlorophyll(spark: SparkSession, root: str, lookup: str = "exact") -> DataFrame:
+    obs, rolled = rolled_at_observations(spark, root, lookup)
+    return _lookup(obs, rolled, [f"chlorophyll_proxy_{w}d" for w in WINDOWS])
 
 
 # ----------------------------------------------------------- per-reading persistence
@@ -211,13 +239,17 @@ def rolling_nutrients(spark: SparkSession, root: str) -> DataFrame:
     return obs.join(F.broadcast(rolled.select("date", *cols)), "date", "left").select(*KEY, *cols)
 
 
-def carried_forward_nutrients(pivot: DataFrame, nutrients=("phosphate", "nitrate")) -> DataFrame:
+def carried_forward_nutrients(pivot: DataFrame, nutrients=("phosphate", "nitrate"), skip_nulls: bool = False) -> DataFrame:
     """One row per day from the first to the last pivot date with the latest date's values.
 
-    A value missing on the latest date stays missing (no skipping back).  The
-    ordering window runs over one row per calendar day, a bounded table.
+    By default a value missing on the latest date stays missing; with
+    ``skip_nulls`` each nutrient is carried from the latest date that has it.
+    The ordering windows run over one row per calendar day, a bounded table.
     """
     by_date = pivot.groupBy("date").agg(*[F.avg(n).alias(f"{n}_latest") for n in nutrients])
+    if skip_nulls:
+        upto = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        by_date = by_date.select("date", *[F.last(f"{n}_latest", ignorenulls=True).over(upto).alias(f"{n}_latest") for n in nutrients])
     nxt = F.lead("date").over(Window.orderBy("date"))
     spans = by_date.withColumn("_until", F.coalesce(F.date_sub(nxt, 1), F.col("date")))
     return spans.select(

@@ -189,3 +189,29 @@ def test_feature_csv_round_trip(spark, data_dir, tmp_path):
     assert from_csv.schema == typed.schema
     key = lambda r: tuple((x is None, str(x)) for x in r)
     assert sorted(from_csv.collect(), key=key) == sorted(typed.collect(), key=key)
+
+
+def test_trailing_lookup_fills_days_without_readings(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    exact = {(r.pond_id, r.date): r.ndvi_mean_14d for r in features.rolling_ndvi(spark, folder).collect()}
+    trailing = {(r.pond_id, r.date): r.ndvi_mean_14d for r in features.rolling_ndvi(spark, folder, lookup="trailing").collect()}
+    assert exact.keys() == trailing.keys()
+    # Where a same-day reading exists both lookups agree; elsewhere trailing may find earlier readings.
+    for k, v in exact.items():
+        if v is not None:
+            assert math.isclose(trailing[k], v, rel_tol=1e-12)
+    assert sum(v is not None for v in trailing.values()) > sum(v is not None for v in exact.values())
+
+
+def test_forward_fill_can_skip_missing_values(spark):
+    rows = [(d, p, n) for d, p, n in [
+        (dt.date(2024, 1, 1), 1.0, 5.0),
+        (dt.date(2024, 1, 3), None, 6.0),
+        (dt.date(2024, 1, 5), 2.0, None),
+    ]]
+    pivot = spark.createDataFrame(rows, "date date, phosphate double, nitrate double")
+    plain = {r.date: (r.phosphate_latest, r.nitrate_latest) for r in features.carried_forward_nutrients(pivot).collect()}
+    skip = {r.date: (r.phosphate_latest, r.nitrate_latest) for r in features.carried_forward_nutrients(pivot, skip_nulls=True).collect()}
+    assert plain[dt.date(2024, 1, 4)] == (None, 6.0) and skip[dt.date(2024, 1, 4)] == (1.0, 6.0)
+    assert plain[dt.date(2024, 1, 5)] == (2.0, None) and skip[dt.date(2024, 1, 5)] == (2.0, 6.0)
+    assert sorted(skip) == [dt.date(2024, 1, d) for d in range(1, 6)]

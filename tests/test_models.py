@@ -176,3 +176,21 @@ def test_forest_ranks_a_water_quality_driver_in_its_top_three(spark, data_dir):
     assert math.isclose(sum(r.importance for r in rows), 1.0, rel_tol=1e-9)
     top = [r.feature for r in sorted(rows, key=lambda r: (-r.importance, r.feature))[:3]]
     assert {"chlorophyll_proxy_14d", "phosphate_mean_7d", "nitrate_mean_7d"} & set(top)
+
+
+def test_requests_can_be_filled_with_training_medians(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    model = training.logistic_for_scoring(spark, folder)
+    requests = spark.read.parquet(os.path.join(folder, "score_requests.parquet"))
+    cols = list(model.features)
+    zero = {r.request_id: r for r in scoring.resolve(requests, feature_table(spark, folder), cols).collect()}
+    med = {r.request_id: r for r in scoring.resolve(requests, feature_table(spark, folder), cols, model.medians).collect()}
+    overrides = [k for k, r in zero.items() if r.resolution == "override"]
+    assert overrides
+    # Features an override does not give take 0 by default and the training median on request.
+    k = overrides[0]
+    missing = [c for c in cols if c not in scoring.RESOLVABLE]
+    assert all(zero[k][c] == 0.0 for c in missing)
+    assert all(med[k][c] == model.medians[c] for c in missing)
+    pred = scoring.predict(requests, feature_table(spark, folder), model, fill_with_medians=True).collect()
+    assert all(r.p_toxin is None or 0.0 <= r.p_toxin <= 1.0 for r in pred)
