@@ -118,6 +118,41 @@ def nearest_within_degrees(
     )
 
 
+def nearest_within_meters(
+    left: DataFrame,
+    right: DataFrame,
+    max_m: float,
+    left_key: str,
+    right_key: str,
+    left_lat: str,
+    left_lon: str,
+    right_lat: str,
+    right_lon: str,
+    right_cols: list[str],
+) -> DataFrame:
+    """For each left row, the nearest right row within ``max_m`` metres (great circle).
+
+    Candidates come from the radius join; ties go to the smaller right key.
+    Returns ``left_key``, the chosen right key, ``distance_km`` and ``right_cols``.
+    """
+    l_sel = left.select(F.col(left_key).alias("_lk"), F.col(left_lat).alias("_llat"), F.col(left_lon).alias("_llon")).where(
+        F.col("_llat").isNotNull() & F.col("_llon").isNotNull()
+    )
+    r_sel = right.select(
+        F.col(right_key).alias("_rk"), F.col(right_lat).alias("_rlat"), F.col(right_lon).alias("_rlon"), *[F.col(c) for c in right_cols]
+    ).where(F.col("_rlat").isNotNull() & F.col("_rlon").isNotNull())
+    cand = within_radius(l_sel, r_sel, max_m, "_llat", "_llon", "_rlat", "_rlon", "_dm")
+    cand = cand.withColumn("distance_km", F.col("_dm") / F.lit(1000.0))
+    payload = F.struct(F.col("_rk"), F.col("distance_km"), *[F.col(c) for c in right_cols])
+    best = cand.groupBy("_lk").agg(F.min_by(payload, F.struct("_dm", "_rk")).alias("b"))
+    return best.select(
+        F.col("_lk").alias(left_key),
+        F.col("b._rk").alias(right_key),
+        F.col("b.distance_km").alias("distance_km"),
+        *[F.col(f"b.{c}").alias(c) for c in right_cols],
+    )
+
+
 def _pair_kernel(ax, ay, aw, bx, by, bw, same: bool, chunk: int = 2048):
     """Weighted sum, weight and minimum of distances between two point sets."""
     total = 0.0

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tarnwatch.functions import calendar as cal
 from tarnwatch.functions.chemistry import STANDARD_PARAMETERS
 from tarnwatch.operators.quantiles import exact_quantile, quantiles
-from tarnwatch.operators.spatial import nearest_within_degrees
+from tarnwatch.operators.spatial import nearest_within_degrees, nearest_within_meters
 from tarnwatch.operators.timeseries import asof_nearest as asof_join
 from tarnwatch.operators.timeseries import daily_sums, pooled_trailing_means, trailing_means
 from tarnwatch.session import broadcast_if_small, join_path, scratch_path
@@ -300,18 +300,27 @@ def land_use_proxies(spark: SparkSession, root: str) -> DataFrame:
 # --------------------------------------------------------------------------- spatial links
 
 
-def link_ponds_to_stations(ponds: DataFrame, stations: DataFrame, max_km: float = 50.0) -> DataFrame:
-    """Each pond's nearest station within ``max_km`` (111 km per degree, ties to the smaller id).
+def link_ponds_to_stations(ponds: DataFrame, stations: DataFrame, max_km: float = 50.0, metric: str = "degrees") -> DataFrame:
+    """Each pond's nearest station within ``max_km``, ties to the smaller id.
 
-    ``stations`` has ``station_id``, ``latitude``, ``longitude`` and optionally
-    ``station_name``.  Ponds with no station in range are absent.
+    ``metric='degrees'`` measures 111 km per degree on both axes (east-west
+    gaps are overstated away from the equator); ``'haversine'`` uses the great
+    circle.  ``stations`` has ``station_id``, ``latitude``, ``longitude`` and
+    optionally ``station_name``.  Ponds with no station in range are absent.
     """
+    if metric not in ("degrees", "haversine"):
+        raise ValueError(f"unknown metric {metric!r}")
     st = stations.select(
         F.col("station_id").alias("nearest_station_id"),
         (F.col("station_name") if "station_name" in stations.columns else F.lit(None).cast("string")).alias("station_name"),
         F.col("latitude").alias("station_lat"),
         F.col("longitude").alias("station_lon"),
     )
+    if metric == "haversine":
+        return nearest_within_meters(
+            ponds, st, max_km * 1000.0, "pond_id", "nearest_station_id", "latitude", "longitude", "station_lat", "station_lon",
+            ["station_name", "station_lat", "station_lon"],
+        )
     return nearest_within_degrees(
         ponds,
         st,

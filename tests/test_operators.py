@@ -333,3 +333,19 @@ def test_copies_are_ranked_and_quantiled_without_one_big_sort(spark):
     vals = np.array([v for _, v in rows])
     assert q[("v", 0.5)] == float(np.quantile(vals, 0.5))
     assert math.isclose(q[("v", 0.25)], float(np.quantile(vals, 0.25)), abs_tol=1e-12)
+
+
+@settings(max_examples=4, deadline=None)
+@given(ponds=st.lists(_coord, min_size=1, max_size=20), stations=st.lists(_coord, min_size=0, max_size=10))
+def test_nearest_by_great_circle_equals_brute_force(spark, ponds, stations):
+    from tarnwatch.operators.spatial import nearest_within_meters
+
+    left = spark.createDataFrame([(f"p{i}", a, b) for i, (a, b) in enumerate(ponds)], "pond_id string, latitude double, longitude double")
+    right = spark.createDataFrame([(f"s{i:02d}", a, b) for i, (a, b) in enumerate(stations)], "sid string, slat double, slon double")
+    got = {r.pond_id: r.sid for r in nearest_within_meters(left, right, 20000.0, "pond_id", "sid", "latitude", "longitude", "slat", "slon", []).collect()}
+    want = {}
+    for i, (a, b) in enumerate(ponds):
+        best = min(((haversine(a, b, c, e), f"s{j:02d}") for j, (c, e) in enumerate(stations)), default=None)
+        if best is not None and best[0] <= 20000.0:
+            want[f"p{i}"] = best[1]
+    assert got == want
