@@ -395,6 +395,26 @@ def station_nutrients(spark: SparkSession, root: str, max_km: float = 50.0) -> D
     return joined.select("pond_id", "station_id", "date", "distance_km", "phosphate", "nitrate")
 
 
+def station_trailing_nutrients(obs: DataFrame, pivot: DataFrame, links: DataFrame, windows: Sequence[int] = WINDOWS) -> DataFrame:
+    """Trailing nutrient means from each pond's nearest chemistry station, on observation days.
+
+    The station series has one row per station and day; every observation day
+    of a linked pond is added as an empty day of its station, so frames end on
+    it and a value exists whenever the station sampled inside the frame.
+    Observations of unlinked ponds get NULL.
+    """
+    nutrients = ["phosphate", "nitrate"]
+    daily = daily_sums(pivot.select("station_id", "date", *nutrients), ["station_id"], "date", nutrients).drop("_rows")
+    linked = obs.select(*KEY).join(broadcast_if_small(links.select("pond_id", F.col("nearest_station_id").alias("station_id"))), "pond_id")
+    empty = linked.select("station_id", "date").distinct().select(
+        "station_id", "date", *[F.lit(None).cast(daily.schema[c].dataType).alias(c) for c in daily.columns if c not in ("station_id", "date")]
+    )
+    days = daily.unionByName(empty).groupBy("station_id", "date").agg(*[F.sum(c).alias(c) for c in daily.columns if c not in ("station_id", "date")])
+    rolled = trailing_means(days, ["station_id"], "date", nutrients, windows)
+    cols = [f"{n}_mean_{w}d" for n in nutrients for w in windows]
+    return obs.join(linked.join(rolled.select("station_id", "date", *cols), ["station_id", "date"], "left").drop("station_id"), KEY, "left")
+
+
 # --------------------------------------------------------------------------- composite
 
 
@@ -405,11 +425,17 @@ def assemble_base(
     gauge_daily: DataFrame | None = None,
     ponds: DataFrame | None = None,
     stations: DataFrame | None = None,
+    nutrients: str = "pooled",
 ) -> DataFrame:
     """Calendar, satellite, chemistry, flow and land-use columns: one row per observation.
 
-    Optional blocks are switched on by their inputs.
+    Optional blocks are switched on by their inputs.  ``nutrients='pooled'``
+    gives every pond the series pooled over all stations (looked up on the
+    observation's own day); ``'station'`` uses each pond's nearest chemistry
+    station within 50 km, evaluated on observation days (needs ``ponds``).
     """
+    if nutrients not in ("pooled", "station"):
+        raise ValueError(f"unknown nutrients source {nutrients!r}")
     out = with_calendar(obs)
     if series is not None:
         daily = sentinel_daily(series)
@@ -419,10 +445,15 @@ def assemble_base(
         out = out.join(rolled.select(*KEY, *sat_cols), KEY, "left")
     if chemistry_clean is not None:
         pivot = pivot_chemistry(chemistry_clean)
-        rolled_chem = rolling_pooled_nutrients(pivot)
-        chem_cols = [f"{n}_mean_{w}d" for n in ("phosphate", "nitrate") for w in WINDOWS]
-        # Both pooled tables hold one row per calendar day, so their size is bounded by the date range.
-        out = out.join(F.broadcast(rolled_chem.select("date", *chem_cols)), "date", "left")
+        if nutrients == "station" and ponds is not None:
+            links = link_ponds_to_stations(ponds, chemistry_stations(chemistry_clean))
+            out = station_trailing_nutrients(out, pivot, links)
+        else:
+            rolled_chem = rolling_pooled_nutrients(pivot)
+            chem_cols = [f"{n}_mean_{w}d" for n in ("phosphate", "nitrate") for w in WINDOWS]
+            # The pooled table holds one row per calendar day, so its size is bounded by the date range.
+            out = out.join(F.broadcast(rolled_chem.select("date", *chem_cols)), "date", "left")
+        # One row per calendar day, as above.
         out = out.join(F.broadcast(carried_forward_nutrients(pivot)), "date", "left")
     if gauge_daily is not None and ponds is not None and stations is not None:
         links = link_ponds_to_stations(ponds, stations)

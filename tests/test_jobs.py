@@ -215,3 +215,17 @@ def test_forward_fill_can_skip_missing_values(spark):
     assert plain[dt.date(2024, 1, 4)] == (None, 6.0) and skip[dt.date(2024, 1, 4)] == (1.0, 6.0)
     assert plain[dt.date(2024, 1, 5)] == (2.0, None) and skip[dt.date(2024, 1, 5)] == (2.0, 6.0)
     assert sorted(skip) == [dt.date(2024, 1, d) for d in range(1, 6)]
+
+
+def test_station_nutrients_in_the_feature_table(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    ins = features._inputs(spark, folder)
+    base = features.assemble_base(**ins, nutrients="station").collect()
+    assert len(base) == ins["obs"].count()
+    links = {r.pond_id: r.nearest_station_id for r in features.link_ponds_to_stations(ins["ponds"], features.chemistry_stations(ins["chemistry_clean"])).collect()}
+    pivot = features.pivot_chemistry(ins["chemistry_clean"]).collect()
+    for r in base:
+        station = links.get(r.pond_id)
+        vals = [p.phosphate for p in pivot if p.station_id == station and p.phosphate is not None and 0 <= (r.date - p.date).days < 30]
+        want = sum(vals) / len(vals) if vals else None
+        assert (want is None and r.phosphate_mean_30d is None) or math.isclose(want, r.phosphate_mean_30d, rel_tol=1e-9)
