@@ -44,45 +44,50 @@ def quantiles(
     probs = [float(p) for p in probs]
     if not cols:
         return {}
-    long = _long(df, cols).persist()
-    try:
-        counts = {r["c"]: int(r["n"]) for r in long.groupBy("c").agg(F.count("*").alias("n")).collect()}
-        # Wanted 0-based ranks per column.
-        wanted: dict[str, set[int]] = {}
-        for c in cols:
-            n = counts.get(c, 0)
+    # Each pass rescans the source instead of materialising one row per cell.
+    long = _long(df, cols)
+    stats = {
+        r["c"]: (int(r["n"]), r["lo"], r["hi"])
+        for r in long.groupBy("c").agg(F.count("*").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).collect()
+    }
+    counts = {c: v[0] for c, v in stats.items()}
+    # Wanted 0-based ranks per column.
+    wanted: dict[str, set[int]] = {}
+    for c in cols:
+        n = counts.get(c, 0)
+        if n == 0:
+            continue
+        for p in probs:
+            h = (n - 1) * p
+            wanted.setdefault(c, set()).update({int(math.floor(h)), int(math.ceil(h))})
+    values = _order_statistics(long, counts, wanted, max_bracket, accuracy, stats)
+    out: dict[tuple[str, float], float | None] = {}
+    for c in cols:
+        n = counts.get(c, 0)
+        for p in probs:
             if n == 0:
+                out[(c, p)] = None
                 continue
-            for p in probs:
-                h = (n - 1) * p
-                wanted.setdefault(c, set()).update({int(math.floor(h)), int(math.ceil(h))})
-        values = _order_statistics(long, counts, wanted, max_bracket, accuracy)
-        out: dict[tuple[str, float], float | None] = {}
-        for c in cols:
-            n = counts.get(c, 0)
-            for p in probs:
-                if n == 0:
-                    out[(c, p)] = None
-                    continue
-                h = (n - 1) * p
-                lo, hi = int(math.floor(h)), int(math.ceil(h))
-                vlo, vhi = values[(c, lo)], values[(c, hi)]
-                out[(c, p)] = vlo + (h - lo) * (vhi - vlo)
-        return out
-    finally:
-        long.unpersist()
-
-
-def _order_statistics(long: DataFrame, counts, wanted, max_bracket, accuracy):
+            h = (n - 1) * p
+            lo, hi = int(math.floor(h)), int(math.ceil(h))
+            vlo, vhi = values[(c, lo)], values[(c, hi)]
+            out[(c, p)] = vlo + (h - lo) * (vhi - vlo)
+    return out
+
+
+def _order_statistics(long: DataFrame, counts, wanted, max_bracket, accuracy, stats=None):
     """Value at each wanted 0-based rank, per column."""
     result: dict[tuple[str, int], float] = {}
     # Work list: (column, rank, lower bound, upper bound, rows below lower bound).
     pending = [(c, r, None, None, 0) for c, ranks in wanted.items() for r in sorted(ranks)]
-    for _ in range(8):
+    for round_no in range(8):
         if not pending:
             break
-        # Size of each current bracket.
-        sizes = _bracket_sizes(long, pending)
+        # Size of each current bracket; the first brackets are whole columns, already counted.
+        if round_no == 0 and stats is not None:
+            sizes = [(0, stats[c][0], stats[c][1], stats[c][2]) for c, _r, _lo, _hi, _b in pending]
+        else:
+            sizes = _bracket_sizes(long, pending)
         # An approximate bound can miss its rank; such a bracket starts over from the full range.
         missed = [t for t, s in zip(pending, sizes) if not (s[0] <= t[1] < s[0] + s[1])]
         kept = [(t, s) for t, s in zip(pending, sizes) if s[0] <= t[1] < s[0] + s[1]]

@@ -20,7 +20,7 @@ from tarnwatch.operators.quantiles import exact_quantile, quantiles
 from tarnwatch.operators.spatial import nearest_within_degrees, nearest_within_meters
 from tarnwatch.operators.timeseries import asof_nearest as asof_join
 from tarnwatch.operators.timeseries import daily_sums, pooled_trailing_means, trailing_means
-from tarnwatch.session import broadcast_if_small, join_path, scratch_path
+from tarnwatch.session import broadcast_if_small, cut_lineage, join_path, scratch_path
 from tarnwatch.sources import chemistry as chem
 from tarnwatch.sources import gauge
 from tarnwatch.sources import satellite as sat
@@ -157,7 +157,8 @@ def high_value_counts(rows: DataFrame, value: str, q: float, last_rows: int, ord
 
 
 def high_chlorophyll_count(spark: SparkSession, root: str) -> DataFrame:
-    rows = sentinel_rows_with_proxies(sat.sentinel_only(spark, root))
+    # The threshold pass and the window both read the rows; checkpointing them avoids a second spatial join.
+    rows = cut_lineage(sentinel_rows_with_proxies(sat.sentinel_only(spark, root)))
     counted = high_value_counts(rows, "chlorophyll_proxy_14d", 0.8, 30, ["date", "scene_id"], "high_chlor_days_30d")
     return counted.select("pond_id", "scene_id", "date", "chlorophyll_proxy_14d", "threshold", "high_chlor_days_30d")
 
@@ -199,7 +200,8 @@ def edna_flags(rows: DataFrame, value: str = "chlorophyll_proxy_14d", q: float =
 
 
 def edna_proxy_flag(spark: SparkSession, root: str) -> DataFrame:
-    rows = sentinel_rows_with_proxies(sat.sentinel_only(spark, root))
+    # The threshold pass and the flags both read the rows; checkpointing them avoids a second spatial join.
+    rows = cut_lineage(sentinel_rows_with_proxies(sat.sentinel_only(spark, root)))
     return edna_flags(rows).select(
         "pond_id", "scene_id", "chlorophyll_proxy_14d", "edna_mcy_detected", "edna_mcyA_detected", "edna_sxt_detected", "edna_cyl_detected"
     )
