@@ -238,6 +238,8 @@ def train_and_compare(spark: SparkSession, root: str, out_dir: str | None = None
 def calibrate_isotonic(spark: SparkSession, root: str) -> DataFrame:
     """Raw and cross-fitted isotonic probabilities of the logistic model for every export row."""
     run = fit_on_split(spark, root, models=(est.LOGISTIC,), calibrate=True)
+    # The fitted models hold no reference to the split, so its cache can go now.
+    run.release()
     rows = feature_table(spark, root).select(*KEY, *run.features)
     raw = est.score(run.models[est.LOGISTIC], rows, "raw_p")
     out = run.calibrated[est.LOGISTIC].transform(raw, "calibrated_p")
