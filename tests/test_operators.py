@@ -349,3 +349,16 @@ def test_nearest_by_great_circle_equals_brute_force(spark, ponds, stations):
         if best is not None and best[0] <= 20000.0:
             want[f"p{i}"] = best[1]
     assert got == want
+
+
+def test_gauge_filter_by_station_code_and_dates(spark):
+    from tarnwatch.sources.gauge import filter_gauge
+
+    files = spark.createDataFrame([("a.rdb", dt.datetime(2024, 8, 1), RDB)], "file_name string, fetched_at timestamp, content string")
+    daily = gauge_daily(files, dt.datetime(2024, 8, 2))
+    assert [r.parameter_code for r in filter_gauge(daily, codes=["00065"]).collect()] == ["00065"]
+    stations = spark.createDataFrame([("010300042",)], "site string")
+    assert {r.station_id for r in filter_gauge(daily, stations=stations).collect()} == {"010300042"}
+    assert filter_gauge(daily, start="2024-07-02", end="2024-07-31").count() == 0
+    with pytest.raises(ValueError):
+        filter_gauge(daily, start="2024-08-01", end="2024-07-01")
