@@ -16,7 +16,7 @@ from tarnwatch.operators.spatial import closest_pair_distance, pair_distance_sta
 from tarnwatch.plans.quality import without_infinities
 from tarnwatch.sources import visits
 from tarnwatch.sources.catalog import read_table
-from tarnwatch.sources.features import FINITE_EXPORT_SQL, KEY_FEATURES, LABEL, TYPED_EXPORT_SQL, dedup_by_score, feature_table
+from tarnwatch.sources.features import FINITE_EXPORT_SQL, KEY_FEATURES, LABEL, TYPED_EXPORT_SQL, feature_table
 from tarnwatch.sources.visits import PANEL_SQL
 
 # Kilometres per degree of longitude used for the panel's east-west span.
@@ -281,18 +281,6 @@ def preview(df: DataFrame, n: int = 5) -> DataFrame:
     return df.orderBy("pond_id", "date").limit(n)
 
 
-def latest_rows(df: DataFrame) -> DataFrame:
-    """Each pond's latest-dated row, after keeping the larger score per (pond, date)."""
-    one = dedup_by_score(df)
-    cols = [c for c in one.columns if c != "pond_id"]
-    best = one.groupBy("pond_id").agg(F.max_by(F.struct(*cols), F.col("date")).alias("r"))
-    return best.select("pond_id", "r.*")
-
-
-def latest_per_pond(spark: SparkSession, root: str) -> DataFrame:
-    return latest_rows(feature_table(spark, root)).select("pond_id", "date", "model_prob", LABEL, "chlorophyll_proxy_14d")
-
-
 # ------------------------------------------------------------------ pair distances
 
 
