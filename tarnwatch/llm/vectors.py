@@ -18,7 +18,7 @@ SHARD, QUERIES = 8192, 8192
 # Neighbours of a vector on the upper levels; twice as many on the lowest.
 NEIGHBOURS = 12
 
-# Of vectors that are just near enough, so large a part must be found.
+# An audit puts so many queries, and so large a part of them must find the nearest vector.
 RECALL, AUDITED = 0.999, 512
 
 KEY = ["label", "size", "shard"]
@@ -139,7 +139,7 @@ class SmallWorld:
         return ids, near
 
     def audited_beam(self, beam: int = 32, seed: int = 1) -> int:
-        """The beam, doubled as often as it takes to find ``RECALL`` of vectors from others that are just near enough."""
+        """The beam, doubled as often as it takes to find the nearest vector for ``RECALL`` of queries that barely link."""
         count, size = self.vectors.shape
         random = np.random.default_rng(seed)
         sample = random.permutation(count)[:AUDITED]
@@ -148,12 +148,8 @@ class SmallWorld:
         noise -= (noise * own).sum(axis=1, keepdims=True) * own
         length = np.linalg.norm(noise, axis=1, keepdims=True)
         asked = COSINE * own + np.sqrt(1 - COSINE**2) * np.divide(noise, length, out=np.zeros_like(noise), where=length > 1e-9)
-        while beam < count:
-            ids, near = self.search(asked, beam)
-            # A vector also counts as found if the beam is full of nearer ones: such a query is put again later.
-            found = (ids == sample[:, None]).any(axis=1) | (near.min(axis=1) >= COSINE)
-            if found.mean() >= RECALL:
-                break
+        best = (asked.astype(np.float32) @ self.vectors.T).max(axis=1)
+        while beam < count and (self.search(asked, beam)[1].max(axis=1) >= best - 1e-5).mean() < RECALL:
             beam *= 2
         return min(beam, count)
 
@@ -176,7 +172,7 @@ def links_of(
     close = COSINE - 1e-4
     for part in np.array_split(np.arange(len(queries)), len(queries) // 1024 + 1):
         ids, near = graph.search(queries[part], beam)
-        full = (near.min(axis=1) >= close) & (beam < len(exact))
+        full = (near >= close).sum(axis=1) > beam // 2
         wide.append(part[full])
         row, column = np.nonzero((near >= close) & (ids != own[part][:, None]) & ~full[:, None])
         q, v = part[row], ids[row, column]
