@@ -10,6 +10,7 @@ first rows are printed.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 
 from pyspark.sql import SparkSession
 
@@ -46,12 +47,21 @@ def main(argv=None) -> None:
     parser.add_argument("tables", help="folder holding <table>.parquet inputs")
     parser.add_argument("--out", help="where to write the job's result")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
+    parser.add_argument("--date", default=dt.date.today().isoformat(), help="rank_ponds: the day to rank for; today by default")
+    parser.add_argument("--top", type=int, default=scoring.TOP, help="rank_ponds: how many ponds to list")
+    parser.add_argument("--min-priority", type=float, default=scoring.MIN_PRIORITY, help="rank_ponds: the lowest priority to list, 0 to 1")
+    parser.add_argument("--model", help="rank_ponds, predict_risk: folder of a saved model, instead of training one")
     args = parser.parse_args(argv)
     builder = SparkSession.builder.appName(f"tarnwatch-{args.job}")
     for key, value in cluster_settings().items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    result = JOBS[args.job](spark, args.tables)
+    options = {}
+    if args.job in ("rank_ponds", "predict_risk"):
+        options["model_dir"] = args.model
+    if args.job == "rank_ponds":
+        options |= {"on_date": args.date, "top": args.top, "min_priority": args.min_priority}
+    result = JOBS[args.job](spark, args.tables, **options)
     if args.out:
         write_table(result, args.out, args.format)
     else:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 # A plain decimal number, optionally signed, with an optional exponent.  Text
 # such as '<0.01', 'ND' or a remark does not match and parses to NULL.
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+WHITE_SPACE = " \t\n\x0b\f\r\u00a0"
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 US_DATE_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
 
@@ -34,8 +35,8 @@ def is_infinite(col: Column | str) -> Column:
 
 
 def parse_number(col: Column | str) -> Column:
-    """Trimmed decimal text to DOUBLE; anything else (NaN included) is NULL."""
-    t = F.trim(_c(col))
+    """Decimal text, white space of any kind around it aside, to DOUBLE; anything else (NaN included) is NULL."""
+    t = F.btrim(_c(col), F.lit(WHITE_SPACE))
     return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
 
 
@@ -47,7 +48,7 @@ def parse_iso_date(col: Column | str) -> Column:
 
 def parse_visit_date(col: Column | str) -> Column:
     """Trimmed 'YYYY-MM-DD' or 'MM/DD/YYYY' to DATE; anything else is NULL."""
-    t = F.trim(_c(col))
+    t = F.btrim(_c(col), F.lit(WHITE_SPACE))
     return (
         F.when(t.rlike(ISO_DATE_PATTERN), F.try_to_date(t, "yyyy-MM-dd"))
         .when(t.rlike(US_DATE_PATTERN), F.try_to_date(t, "MM/dd/yyyy"))

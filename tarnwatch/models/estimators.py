@@ -21,6 +21,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarnwatch.functions.parsing import finite_or_null
 from tarnwatch.functions.risk import sigmoid
 from tarnwatch.models.splits import SEED, stratified_folds
 
@@ -89,7 +90,8 @@ class TrainedModel:
     def prep_sql(self) -> str:
         parts = []
         for c in self.features:
-            filled = f"coalesce(CAST(`{c}` AS DOUBLE), {_num(self.medians[c])})"
+            value = f"CAST(`{c}` AS DOUBLE)"
+            filled = f"CASE WHEN abs({value}) < double('infinity') THEN {value} ELSE {_num(self.medians[c])} END"
             if self.scaler is not None:
                 filled = f"(({filled}) - {_num(self.scaler.means[c])}) / {_num(self.scaler.scales[c])}"
             parts.append(f"{filled} AS `_in_{c}`")
@@ -110,10 +112,18 @@ class TrainedModel:
             "name": self.name,
             "features": self.features,
             "medians": self.medians,
+            "importances": self.importances,
             "scaler": None if self.scaler is None else {"means": self.scaler.means, "scales": self.scaler.scales},
         }
         _active_session().createDataFrame([(json.dumps(meta),)], "value string").coalesce(1).write.mode("errorifexists").text(f"{path}/meta")
 
+    @classmethod
+    def load(cls, spark, path: str) -> "TrainedModel":
+        """The model that ``save`` wrote to ``path``, ready to score without its training data."""
+        meta = load_meta(spark, path)
+        scaler = meta["scaler"] and Scaler(**meta["scaler"])
+        return cls(meta["name"], meta["features"], meta["medians"], scaler, load_pipeline(path).stages[-1], meta["importances"])
+
     # Linear models only: the probability as a JVM expression over filled, scaled columns.
     def linear_margin(self, inputs: dict[str, Column]) -> Column:
         coef = self.estimator.coefficients.toArray()
@@ -157,6 +167,18 @@ def spread_over_slots(df: DataFrame) -> DataFrame:
     return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
 
 
+def in_fixed_order(df: DataFrame) -> DataFrame:
+    """``df`` dealt out and sorted by its rows' hash, into a number of partitions that depends on the row count alone.
+
+    A forest draws its samples by partition and position, so with the same
+    rows it comes out the same whatever the cluster's size.
+    """
+    rows_each = 5_000
+    count = df.count()
+    order = F.xxhash64(*[c for c in df.columns if c != _VEC])
+    return df.withColumn("_order", order).repartition(-(-count // rows_each) or 1, "_order").sortWithinPartitions("_order").drop("_order")
+
+
 def _assembled(rows: DataFrame, model_inputs: dict[str, Column], label: str, weights: dict[int, float]) -> DataFrame:
     cols = [e.alias(f"_in_{c}") for c, e in model_inputs.items()]
     out = rows.select(*cols, F.col(label).cast("double").alias(label), weight_column(label, weights).alias("_w"))
@@ -202,7 +224,7 @@ def fit_forest(
     """Balanced-weight random forest: square-root feature subsets per split."""
     weights = balanced_weights(class_counts(train, label))
     inputs = {c: F.col(c).cast("double") for c in features}
-    data = spread_over_slots(_assembled(train, inputs, label, weights))
+    data = in_fixed_order(_assembled(train, inputs, label, weights))
     rf = RandomForestClassifier(
         featuresCol=_VEC,
         labelCol=label,
@@ -231,7 +253,7 @@ def score(model: TrainedModel, rows: DataFrame, out: str = "p") -> DataFrame:
 def _with_raw_score(model: TrainedModel, rows: DataFrame, col: str) -> DataFrame:
     """The input to the calibration map: the margin for logistic, the probability otherwise."""
     if model.name == LOGISTIC:
-        inputs = {c: model.scaler.column(c, F.coalesce(F.col(c).cast("double"), F.lit(model.medians[c]))) for c in model.features}
+        inputs = {c: model.scaler.column(c, F.coalesce(finite_or_null(F.col(c).cast("double")), F.lit(model.medians[c]))) for c in model.features}
         return rows.withColumn(col, model.linear_margin(inputs))
     return score(model, rows, col)
 

@@ -18,6 +18,9 @@ from tarnwatch.session import broadcast_if_small
 
 SEED = 42
 
+# K-means ends by itself when no centre moves any more; this only must not end it before.
+MAX_TURNS = 2**31 - 1
+
 
 def first_locations(rows: DataFrame) -> DataFrame:
     """Each pond's (lat, lon) on its earliest-dated row; date ties go to the smaller lat, lon."""
@@ -52,7 +55,7 @@ def spatial_clusters(points: DataFrame, seed: int = SEED, share: float = 0.3, ma
         return pts.select("pond_id", "lat", "lon", F.lit(0).alias("cluster"))
     k = cluster_count(n, d, share, max_clusters)
     vec = VectorAssembler(inputCols=["lat", "lon"], outputCol="_xy").transform(pts)
-    model = KMeans(k=k, seed=seed, featuresCol="_xy", predictionCol="cluster", maxIter=500, tol=1e-9).fit(vec)
+    model = KMeans(k=k, seed=seed, featuresCol="_xy", predictionCol="cluster", maxIter=MAX_TURNS, tol=1e-9).fit(vec)
     return model.transform(vec).select("pond_id", "lat", "lon", F.col("cluster").cast("int").alias("cluster"))
 
 

@@ -335,7 +335,7 @@ def approx_mean_distance(points: DataFrame, x: str, y: str, rel_error: float = 0
         bound = 2.0 * math.sqrt(max(spread or 0.0, 0.0) / n)
         stats = pair_distance_stats(cells, "mx", "my", weight="w").first()
         estimate = (stats["sum_d"] or 0.0) / pairs
-        if estimate > 0 and bound <= rel_error * estimate or grid >= 4096 or bound == 0.0:
+        if estimate > 0 and bound <= rel_error * estimate or bound == 0.0:
             return estimate, bound
         grid *= 2
 

@@ -150,8 +150,6 @@ def high_value_counts(rows: DataFrame, value: str, q: float, last_rows: int, ord
     """Flag values strictly above the table-wide ``q`` quantile and count flags over the last rows per pond."""
     thr = exact_quantile(rows, value, q) if threshold is None else threshold
     high = F.coalesce((F.col(value) > F.lit(thr)).cast("int"), F.lit(0)) if thr is not None else F.lit(0)
-    if thr is None:
-        thr = float("nan")
     w = Window.partitionBy("pond_id").orderBy(*order).rowsBetween(-(last_rows - 1), 0)
     return rows.withColumn("threshold", F.lit(thr).cast("double")).withColumn(out, F.sum(high).over(w).cast("int"))
 

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
+import re
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +14,7 @@ from pyspark.sql import functions as F
 from tarnwatch.functions.chemistry import standardize_parameter
 from tarnwatch.functions.geo import validate_bbox
 from tarnwatch.functions.parsing import parse_iso_date, parse_number
-from tarnwatch.session import broadcast_if_small, join_path, scratch_path
+from tarnwatch.session import join_path, scratch_path
 from tarnwatch.sources.catalog import read_table
 from tarnwatch.sources.sinks import write_table
 
@@ -45,38 +49,41 @@ CLEAN_COLUMNS = (
 SOURCE_NAME = "WQP"
 
 
-def read_result_files(spark: SparkSession, paths, max_columns: int = 256) -> DataFrame:
-    """Landed result CSV files as the raw all-text table, whatever their column order.
+def read_result_files(spark: SparkSession, paths) -> DataFrame:
+    """Landed result CSV files as the raw all-text table, whatever their columns and order.
 
-    All files are read in one pass as rows of up to ``max_columns`` text
-    fields.  Each file's header row is recognised by the required column
-    names it holds, and every data row is matched to its own file's header by
-    position, so files with reordered or extra columns line up.  Files without
-    a usable header (empty, or missing a required column) contribute no rows.
-    ``source_file`` is the file name and ``fetched_at`` its modification time.
+    The files' header lines are looked up first; then all files with the same
+    header are read together by it, so columns line up however many there are.
+    A header cell may be empty.  Files without a usable header (empty, or
+    missing a required column) contribute no rows.  ``source_file`` is the file
+    name and ``fetched_at`` its modification time.
     """
-    schema = ", ".join(f"_c{i} string" for i in range(max_columns))
-    raw = spark.read.schema(schema).option("header", False).option("mode", "PERMISSIVE").csv(paths)
-    lines = raw.select(
-        F.col("_metadata.file_name").alias("source_file"),
-        F.col("_metadata.file_modification_time").alias("fetched_at"),
-        F.array(*[F.col(f"_c{i}") for i in range(max_columns)]).alias("fields"),
-    )
-    # Fields past the end of a line are NULL; array_contains would then answer NULL, not false.
-    present = F.filter("fields", lambda x: x.isNotNull())
-    is_header = F.array_contains(present, "CharacteristicName") & F.array_contains(present, RESULT_ID)
-    lines = lines.withColumn("_is_header", is_header)
-    headers = lines.where("_is_header").groupBy("source_file").agg(F.first(present).alias("header"))
-    spelled = F.transform("header", lambda h: F.regexp_replace(h, "/", "_"))
-    complete = F.lit(True)
-    for c in [RESULT_ID, *REQUIRED_RAW]:
-        complete = complete & F.array_contains(spelled, c)
-    # One row per landed file.
-    headers = headers.where(complete).select("source_file", spelled.alias("header"))
-    rows = lines.where(~F.col("_is_header")).join(broadcast_if_small(headers), "source_file")
-    record = F.map_from_arrays(F.slice("header", 1, F.size("header")), F.slice("fields", 1, F.size("header")))
     wanted = [RESULT_ID, *REQUIRED_RAW]
-    return rows.select(*[F.element_at(record, F.lit(c)).alias(c) for c in wanted], "source_file", "fetched_at")
+    lines = spark.read.text(paths).select("value", F.col("_metadata.file_path").alias("path"))
+    is_header = F.col("value").contains("CharacteristicName") & F.col("value").contains(RESULT_ID)
+    # One row per distinct header, with the files that have it: a list the driver needs to read them anyway.
+    headers = (
+        lines.where(is_header).groupBy("path").agg(F.first("value").alias("header"))
+        .groupBy("header").agg(F.collect_list("path").alias("files")).collect()
+    )
+    parts = []
+    for header in headers:
+        names = [n.strip().lstrip("\ufeff").replace("/", "_") for n in next(csv.reader([header["header"]]))]
+        if not all(c in names for c in wanted):
+            continue
+        schema = ", ".join(f"_c{i} string" for i in range(len(names)))
+        reader = spark.read.schema(schema).option("header", True).option("enforceSchema", True)
+        parts.append(
+            reader.csv([unquote(f) for f in header["files"]]).select(
+                *[F.col(f"_c{names.index(c)}").alias(c) for c in wanted],
+                F.col("_metadata.file_name").alias("source_file"),
+                F.col("_metadata.file_modification_time").alias("fetched_at"),
+            )
+        )
+    if not parts:
+        columns = ", ".join(f"{c} string" for c in [*wanted, "source_file"])
+        return spark.createDataFrame([], f"{columns}, fetched_at timestamp")
+    return reduce(DataFrame.unionByName, parts)
 
 
 def normalize_raw_columns(raw: DataFrame) -> DataFrame:
@@ -254,6 +261,8 @@ def date_chunks(spark: SparkSession, root: str, chunk_days: int = 30) -> DataFra
 def validate_date_range(start: str, end: str) -> tuple[dt.date, dt.date]:
     """Parse ISO dates; a malformed date or start after end is an error."""
     try:
+        if not all(re.fullmatch(r"\d{4}-\d{2}-\d{2}", d, re.ASCII) for d in (start, end)):
+            raise ValueError("other forms of ISO dates are not taken")
         s = dt.date.fromisoformat(start)
         e = dt.date.fromisoformat(end)
     except (TypeError, ValueError) as exc:

@@ -20,12 +20,13 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Se
 
     Existing data at ``path`` is never replaced: writing there is an error.
 
-    With partition columns the rows are first shuffled by them, so each
+    With partition columns the rows are first dealt out by them, so each
     partition folder gets few, large files instead of one file per task.
+    Adaptive execution splits a large partition value over several tasks.
     """
     check_format(fmt)
     parts = list(partition_by)
-    data = df.repartition(*parts) if parts else df
+    data = df.hint("rebalance", *parts) if parts else df
     writer = data.write.mode("errorifexists")
     if parts:
         writer = writer.partitionBy(*parts)
