@@ -18,7 +18,7 @@ def _hashed(text: Column) -> Column:
     """Every line that is not blank: its index in the text and 128 bits of hash, white space at its ends aside."""
 
     def hashed(line: Column, i: Column) -> Column:
-        bare = F.trim(F.translate(line, "\t\r", "  "))
+        bare = F.btrim(line, F.lit(" \t\r"))
         return F.struct(i.alias("i"), F.xxhash64(F.lit(1), bare).alias("a"), F.xxhash64(F.lit(2), bare).alias("b"), (bare != "").alias("full"))
 
     return F.filter(F.transform(_lines(text), hashed), lambda x: x["full"])
@@ -26,12 +26,11 @@ def _hashed(text: Column) -> Column:
 
 def line_windows(docs: DataFrame) -> DataFrame:
     """Each three consecutive lines of each text: doc (its key), pos, their indexes i0 to i2, and the window's hash w0, w1."""
-    n = F.size("lines") - (WINDOW - 1)
+    n = F.greatest(F.size("lines") - (WINDOW - 1), F.lit(0))
     shifted = [F.slice("lines", k + 1, n).alias(f"l{k}") for k in range(WINDOW)]
     parts = [F.col(f"col.l{k}") for k in range(WINDOW)]
     return (
         docs.select("doc", _hashed(F.col("text")).alias("lines"))
-        .where(F.size("lines") >= WINDOW)
         .select("doc", F.posexplode(F.arrays_zip(*shifted)))
         .select(
             "doc",
