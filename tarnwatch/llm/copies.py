@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnwatch.llm.tables import table
-from tarnwatch.session import join_path, scratch_path
+from tarnwatch.session import checkpoint_root, join_path, scratch_path
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State in RocksDB, whose files take only the room they need: each shuffle partition has its own store.
+ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 EXACT_COPIES_SQL = r"""
 WITH texts AS (
@@ -24,6 +28,18 @@ FROM texts JOIN groups USING (text)
 """
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in ON_DISK}
+    for name, value in ON_DISK.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 def normalised(text: Column) -> Column:
     """``text`` with every run of white space as one space; a missing text is empty.
 
@@ -56,9 +72,7 @@ def remember(
         digest(normalised(F.col("text"))).alias("digest"), F.struct(F.col("doc_id"), place.alias("locator")).alias("row")
     )
     state = seen.groupBy("digest").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("n"))
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ON_DISK)
-    try:
+    with _state_on_disk(spark):
         query = (
             state.writeStream.format("noop")
             .outputMode("update")
@@ -67,21 +81,21 @@ def remember(
             .start()
         )
         query.awaitTermination()
-    finally:
-        spark.conf.set(STATE_STORE, before)
 
 
 def remembered(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """The state of ``remember``: digest, keep_id, locator, n."""
-    state = spark.read.format("statestore").load(checkpoint)
-    first, n = state.schema["value"].dataType.names
-    value = F.col("value")
-    return state.select(
-        F.col("key.digest").alias("digest"),
-        value[first]["doc_id"].alias("keep_id"),
-        value[first]["locator"].alias("locator"),
-        value[n].alias("n"),
-    )
+    """The state of ``remember``, read once: digest, keep_id, locator, n."""
+    checkpoint_root(spark)
+    with _state_on_disk(spark):
+        state = spark.read.format("statestore").load(checkpoint)
+        first, n = state.schema["value"].dataType.names
+        value = F.col("value")
+        return state.select(
+            F.col("key.digest").alias("digest"),
+            value[first]["doc_id"].alias("keep_id"),
+            value[first]["locator"].alias("locator"),
+            value[n].alias("n"),
+        ).checkpoint()
 
 
 def mark_copies(
@@ -101,7 +115,7 @@ def mark_copies(
     texts = docs.select("doc_id", place.alias("locator"), normalised(F.col("text")).alias("text"))
     texts = texts.withColumn("digest", digest(F.col("text")))
     several = state.where("n > 1")
-    hits = texts.join(several.select("digest", "keep_id", F.col("locator").alias("at")), "digest")
+    hits = texts.join(several.select("digest", "keep_id", F.col("locator").alias("at")), "digest").checkpoint()
     stays = F.col("doc_id").eqNullSafe(F.col("keep_id")) & F.col("locator").eqNullSafe(F.col("at"))
     kept_texts = hits.where(stays).groupBy("digest").agg(F.first("text").alias("kept_text"))
     clashes = (
