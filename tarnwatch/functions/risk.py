@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -66,7 +64,3 @@ def in_band(p: Column | str, band: str) -> Column:
 
 def sigmoid(margin: Column) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
-
-
-def logit_limit() -> float:
-    return math.log(1e300)

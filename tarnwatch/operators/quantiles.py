@@ -60,7 +60,7 @@ def quantiles(
         for p in probs:
             h = (n - 1) * p
             wanted.setdefault(c, set()).update({int(math.floor(h)), int(math.ceil(h))})
-    values = _order_statistics(long, counts, wanted, max_bracket, accuracy, stats)
+    values = _order_statistics(long, wanted, max_bracket, accuracy, stats)
     out: dict[tuple[str, float], float | None] = {}
     for c in cols:
         n = counts.get(c, 0)
@@ -75,37 +75,33 @@ def quantiles(
     return out
 
 
-def _order_statistics(long: DataFrame, counts, wanted, max_bracket, accuracy, stats=None):
-    """Value at each wanted 0-based rank, per column."""
+def _located(long: DataFrame, pending):
+    """Each pending rank with the size of its bracket; one whose approximate bounds missed it gets the full range."""
+    sizes = _bracket_sizes(long, pending)
+    found = [(t, s) for t, s in zip(pending, sizes) if s[0] <= t[1] < s[0] + s[1]]
+    missed = [(c, r, None, None) for (c, r, _lo, _hi), s in zip(pending, sizes) if not s[0] <= r < s[0] + s[1]]
+    return found + (list(zip(missed, _bracket_sizes(long, missed))) if missed else [])
+
+
+def _order_statistics(long: DataFrame, wanted, max_bracket, accuracy, stats):
+    """Value at each wanted 0-based rank, per column.  Every round takes the same few jobs for all columns and ranks."""
     result: dict[tuple[str, int], float] = {}
-    # Work list: (column, rank, lower bound, upper bound, rows below lower bound).
-    pending = [(c, r, None, None, 0) for c, ranks in wanted.items() for r in sorted(ranks)]
-    for round_no in range(8):
-        if not pending:
-            break
-        # Size of each current bracket; the first brackets are whole columns, already counted.
-        if round_no == 0 and stats is not None:
-            sizes = [(0, stats[c][0], stats[c][1], stats[c][2]) for c, _r, _lo, _hi, _b in pending]
-        else:
-            sizes = _bracket_sizes(long, pending)
-        # An approximate bound can miss its rank; such a bracket starts over from the full range.
-        missed = [t for t, s in zip(pending, sizes) if not (s[0] <= t[1] < s[0] + s[1])]
-        kept = [(t, s) for t, s in zip(pending, sizes) if s[0] <= t[1] < s[0] + s[1]]
-        if missed:
-            retry = [(c, r, None, None, 0) for c, r, _lo, _hi, _b in missed]
-            kept += list(zip(retry, _bracket_sizes(long, retry)))
-        # A bracket holding one distinct value (a heavily repeated value) answers its rank directly,
-        # however many copies it holds.
-        for t, s in kept:
-            if s[1] > max_bracket and s[2] is not None and s[2] == s[3]:
+    # The first brackets are whole columns, already counted.
+    located = [((c, r, None, None), (0, *stats[c])) for c, ranks in wanted.items() for r in sorted(ranks)]
+    while located:
+        ready, large = [], []
+        for t, s in located:
+            if s[1] > max_bracket and s[2] == s[3]:
+                # One repeated value answers its rank directly, however many copies it has.
                 result[(t[0], t[1])] = float(s[2])
-        small = [(t, s) for t, s in kept if s[1] <= max_bracket]
-        large = [(t, s) for t, s in kept if s[1] > max_bracket and not (s[2] is not None and s[2] == s[3])]
-        if small:
-            result.update(_rank_in_brackets(long, [(t[0], t[1], t[2], t[3], s[0]) for t, s in small]))
-        pending = _narrow(long, [(t[0], t[1], t[2], t[3], s) for t, s in large], counts, accuracy) if large else []
-    if pending:
-        result.update(_rank_in_brackets(long, pending, force=True))
+            else:
+                (ready if s[1] <= max_bracket else large).append((t, s))
+        narrowed = _narrow(long, large, accuracy) if large else []
+        # Bounds that no longer move enclose a few values with many copies, which are ranked by their counts.
+        ready += [old for old, new in zip(large, narrowed) if new[2:] == old[1][2:]]
+        result.update(_rank_in_brackets(long, [(*t, s[0]) for t, s in ready]))
+        pending = [new for old, new in zip(large, narrowed) if new[2:] != old[1][2:]]
+        located = _located(long, pending) if pending else []
     return result
 
 
@@ -120,7 +116,7 @@ def _in_bracket(lo, hi):
 
 def _bracket_sizes(long: DataFrame, pending):
     aggs = []
-    for i, (c, _r, lo, hi, _below) in enumerate(pending):
+    for i, (c, _r, lo, hi) in enumerate(pending):
         is_c = F.col("c") == F.lit(c)
         below = is_c & (F.col("v") < F.lit(lo)) if lo is not None else F.lit(False)
         inside = is_c & _in_bracket(lo, hi)
@@ -132,39 +128,27 @@ def _bracket_sizes(long: DataFrame, pending):
     return [(int(row[f"b{i}"]), int(row[f"n{i}"]), row[f"lo{i}"], row[f"hi{i}"]) for i in range(len(pending))]
 
 
-def _narrow(long: DataFrame, large, counts, accuracy):
-    """New, tighter brackets from approximate quantiles of the current ones."""
-    out = []
-    for c, r, lo, hi, (below, inside, _vmin, _vmax) in large:
-        sub = long.where((F.col("c") == F.lit(c)) & _in_bracket(lo, hi))
-        local = (r - below) / max(inside - 1, 1)
-        eps = 2.0 / accuracy
-        ps = [max(0.0, local - eps), min(1.0, local + eps)]
-        lo2, hi2 = sub.agg(F.percentile_approx("v", ps, accuracy)).first()[0]
-        if local - eps <= 0:
-            lo2 = lo
-        if local + eps >= 1:
-            hi2 = hi
-        out.append((c, r, lo2, hi2, 0))
-    return out
+def _narrow(long: DataFrame, large, accuracy):
+    """New, tighter brackets from approximate quantiles of the current ones, all in one job."""
+    margin = 2.0 / accuracy
+    bounds = []
+    for i, ((c, r, lo, hi), (below, inside, _least, _most)) in enumerate(large):
+        share = (r - below) / max(inside - 1, 1)
+        own = F.when((F.col("c") == F.lit(c)) & _in_bracket(lo, hi), F.col("v"))
+        bounds.append(F.percentile_approx(own, [max(0.0, share - margin), min(1.0, share + margin)], accuracy).alias(f"q{i}"))
+    row = long.agg(*bounds).first()
+    return [(c, r, *row[i]) for i, ((c, r, _lo, _hi), _size) in enumerate(large)]
 
 
-def _rank_in_brackets(long: DataFrame, items, force: bool = False):
+def _rank_in_brackets(long: DataFrame, items):
     """Rank the values inside every bracket in one job and pick the wanted positions.
 
     Each bracket gets an id; rows are tagged with the id of the bracket they
     fall in (brackets of one column may overlap, so a row can be tagged more
-    than once), ranked within the id, and matched to the wanted positions.
+    than once).  Equal values are counted first, so copies are never sorted.
     """
-    res: dict[tuple[str, int], float] = {}
     if not items:
-        return res
-    if force:
-        fixed = []
-        for c, r, lo, hi, below in items:
-            below = long.where((F.col("c") == F.lit(c)) & (F.col("v") < F.lit(lo))).count() if lo is not None else 0
-            fixed.append((c, r, lo, hi, below))
-        items = fixed
+        return {}
     brackets: dict[tuple, int] = {}
     wanted = []
     for c, r, lo, hi, below in items:
@@ -174,13 +158,12 @@ def _rank_in_brackets(long: DataFrame, items, force: bool = False):
         *[F.when((F.col("c") == F.lit(c)) & _in_bracket(lo, hi), F.lit(bid)) for (c, lo, hi), bid in brackets.items()]
     )
     tagged = long.select("v", F.explode(F.filter(tags, lambda t: t.isNotNull())).alias("_b"))
-    ranked = tagged.select("_b", "v", F.row_number().over(Window.partitionBy("_b").orderBy("v")).alias("_k"))
-    spark = long.sparkSession
-    want = spark.createDataFrame(wanted, "_b int, _k int, c string, r long")
+    counted = tagged.groupBy("_b", "v").agg(F.count(F.lit(1)).alias("_n"))
+    ranked = counted.withColumn("_upto", F.sum("_n").over(Window.partitionBy("_b").orderBy("v")))
     # One row per wanted rank: a table bounded by the number of requested quantiles.
-    for row in ranked.join(F.broadcast(want), ["_b", "_k"]).select("c", "r", "v").collect():
-        res[(row["c"], int(row["r"]))] = float(row["v"])
-    return res
+    want = F.broadcast(long.sparkSession.createDataFrame(wanted, "_b int, _k int, c string, r long"))
+    hits = ranked.join(want, "_b").where((F.col("_k") <= F.col("_upto")) & (F.col("_k") > F.col("_upto") - F.col("_n")))
+    return {(row["c"], int(row["r"])): float(row["v"]) for row in hits.select("c", "r", "v").collect()}
 
 
 def exact_quantile(df: DataFrame, col: str, p: float) -> float | None:

@@ -481,23 +481,9 @@ def add_persistence(base: DataFrame, edna: bool = True) -> DataFrame:
     return out
 
 
-def assemble_features(
-    obs: DataFrame,
-    series: DataFrame | None = None,
-    chemistry_clean: DataFrame | None = None,
-    gauge_daily: DataFrame | None = None,
-    ponds: DataFrame | None = None,
-    stations: DataFrame | None = None,
-    edna: bool = True,
-) -> DataFrame:
-    """The feature table: one row per observation, optional blocks switched on by their inputs."""
-    return add_persistence(assemble_base(obs, series, chemistry_clean, gauge_daily, ponds, stations), edna)
-
-
 def _inputs(spark: SparkSession, root: str) -> dict:
     return {
         "obs": visits.panel(spark, root),
-        "series": sat.series_from_tables(spark, root),
         "chemistry_clean": chem.chemistry(spark, root),
         "gauge_daily": gauge.daily_values(spark, root),
         "ponds": read_table(spark, root, "pond_sites"),
@@ -505,23 +491,22 @@ def _inputs(spark: SparkSession, root: str) -> dict:
     }
 
 
-def build_feature_table(spark: SparkSession, root: str) -> DataFrame:
-    return assemble_features(**_inputs(spark, root))
-
-
 def build_features(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Job: build, validate and write the feature table; returns the cleaned table as written.
 
     The joined base table is written once as a staging table in the output
     folder; the threshold pass, the persistence windows, the validation report
     and the final write read it instead of recomputing every join, and a lost
-    executor costs a re-read rather than the whole lineage.
+    executor costs a re-read rather than the whole lineage.  So are the satellite
+    readings, which feed both the nearest-reading and the trailing columns.
     """
     from tarnwatch.plans.quality import write_validated
 
     out_dir = out_dir or scratch_path(spark, "features")
     staged = join_path(out_dir, "assembled")
-    assemble_base(**_inputs(spark, root)).write.mode("errorifexists").parquet(staged)
+    readings = join_path(out_dir, "satellite")
+    sat.sentinel_only(spark, root).write.mode("errorifexists").parquet(readings)
+    assemble_base(series=spark.read.parquet(readings), **_inputs(spark, root)).write.mode("errorifexists").parquet(staged)
     table = add_persistence(spark.read.parquet(staged))
     path = write_validated(spark, table, join_path(out_dir, "features"), key_columns=("pond_id", "date"))
     return spark.read.parquet(path)

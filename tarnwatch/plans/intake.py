@@ -17,14 +17,8 @@ from tarnwatch.sources.gauge import HEADER_SPLIT, raw_daily_values
 
 def chemistry_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Per landed file and reason: results (latest landing each) that cleaning set aside."""
-    raw = chem.normalize_raw_columns(read_table(spark, root, "wq_results"))
-    chem.require_raw_columns(raw)
-    parsed = chem.parsed_columns(chem.latest_landing(raw))
-    return (
-        parsed.where(F.col("reject_reason").isNotNull())
-        .groupBy("source_file", "reject_reason")
-        .agg(F.count(F.lit(1)).alias("n_rows"))
-    )
+    rejected = chem.rejected_chemistry(read_table(spark, root, "wq_results"))
+    return rejected.groupBy("source_file", "reject_reason").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
 def chemistry_units(spark: SparkSession, root: str) -> DataFrame:

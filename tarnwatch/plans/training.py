@@ -14,7 +14,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tarnwatch.functions.risk import sigmoid
 from tarnwatch.models import estimators as est
 from tarnwatch.models import prepare, splits
 from tarnwatch.plans.evaluation import evaluate
@@ -193,46 +192,75 @@ def compare(run: TrainingRun) -> DataFrame:
     return run.split.sparkSession.createDataFrame(rows, out.schema)
 
 
-def summarise(metrics: DataFrame, n_features: int) -> DataFrame:
-    """One row per model: raw test metrics, calibrated test ROC-AUC and Brier, split sizes."""
+SUMMARY_METRICS = (
+    "test_roc_auc", "test_pr_auc", "test_brier_score", "test_precision_at_20", "calibrated_test_roc_auc", "calibrated_test_brier_score",
+)
+RUN_METADATA = "trained_at timestamp, n_features int, random_state int, cross_validation_type string"
 
-    def pick(variant: str, split: str, col: str):
-        return F.max(F.when((F.col("variant") == variant) & (F.col("split") == split), F.col(col)))
 
-    return metrics.groupBy("model").agg(
-        pick("raw", "test", "roc_auc").alias("test_roc_auc"),
-        pick("raw", "test", "pr_auc").alias("test_pr_auc"),
-        pick("raw", "test", "brier").alias("test_brier"),
-        pick("raw", "test", "precision_at_20").alias("test_precision_at_20"),
-        pick("calibrated", "test", "roc_auc").alias("calibrated_test_roc_auc"),
-        pick("calibrated", "test", "brier").alias("calibrated_test_brier"),
-        pick("raw", "train", "n").alias("n_train"),
-        pick("raw", "test", "n").alias("n_test"),
-        F.lit(n_features).alias("n_features"),
+def summarise(metrics: DataFrame, n_features: int, seed: int = splits.SEED) -> DataFrame:
+    """One row for the run: a column with the test metrics of each model, and ``metadata``."""
+
+    def pick(model: str, variant: str, metric: str):
+        wanted = (F.col("model") == model) & (F.col("variant") == variant) & (F.col("split") == "test")
+        return F.max(F.when(wanted, F.col(metric)))
+
+    def entry(model: str):
+        picked = [pick(model, "raw", m) for m in ("roc_auc", "pr_auc", "brier", "precision_at_20")]
+        picked += [pick(model, "calibrated", m) for m in ("roc_auc", "brier")]
+        return F.struct(*[value.alias(name) for name, value in zip(SUMMARY_METRICS, picked, strict=True)]).alias(model)
+
+    metadata = F.struct(
         F.current_timestamp().alias("trained_at"),
+        F.lit(n_features).alias("n_features"),
+        F.lit(seed).alias("random_state"),
+        F.lit("spatial_blocking").alias("cross_validation_type"),
     )
+    return metrics.agg(entry(est.LOGISTIC), entry(est.FOREST)).withColumn("metadata", metadata)
 
 
-def train_and_compare(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Job: fit and calibrate both models on the spatial split, save them, report metrics.
+def read_summary(spark: SparkSession, path: str) -> DataFrame:
+    """A written summary as one row per model, each with the run's metadata."""
+    entry = ", ".join(f"{name}: double" for name in SUMMARY_METRICS)
+    models = (est.LOGISTIC, est.FOREST)
+    schema = ", ".join(f"{model} struct<{entry}>" for model in models) + f", metadata struct<{RUN_METADATA}>"
+    run = spark.read.schema(schema).json(path)
+    rows = [F.struct(F.lit(m).alias("model"), *[F.col(f"{m}.{c}") for c in SUMMARY_METRICS], F.col("metadata")) for m in models]
+    return run.select(F.inline(F.array(*rows))).select("model", *SUMMARY_METRICS, "metadata.*")
+
+
+def train_and_save(spark: SparkSession, root: str, out_dir: str) -> None:
+    """Fit and calibrate both models on the spatial split and save them with their metrics.
 
     Writes ``models/<name>`` (pipeline and ordered features), ``metrics``
-    (JSON lines per model, variant and split) and ``summary`` (one JSON line
-    per model) under ``out_dir``; returns the metrics as written.
+    (JSON lines per model, variant and split) and ``summary`` (one JSON object
+    with an entry per model and ``metadata``) under ``out_dir``.
     """
-    out_dir = out_dir or scratch_path(spark, "training")
     run = fit_on_split(spark, root, calibrate=True)
     try:
         for name, model in run.models.items():
             model.save(join_path(out_dir, "models", name))
-        path = join_path(out_dir, "metrics")
         metrics = compare(run)
-        metrics.coalesce(1).write.mode("errorifexists").json(path)
-        summarise(metrics, len(run.features)).coalesce(1).write.mode("errorifexists").json(join_path(out_dir, "summary"))
+        metrics.coalesce(1).write.mode("errorifexists").json(join_path(out_dir, "metrics"))
+        summary = summarise(metrics, len(run.features)).coalesce(1)
+        summary.write.mode("errorifexists").option("ignoreNullFields", "false").json(join_path(out_dir, "summary"))
     finally:
         run.release()
+
+
+def train_and_compare(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Job: train and save both models; returns the metrics per model, variant and split as written."""
+    out_dir = out_dir or scratch_path(spark, "training")
+    train_and_save(spark, root, out_dir)
     schema = "model string, variant string, split string, n long, n_positive long, roc_auc double, pr_auc double, brier double, precision_at_20 double"
-    return spark.read.schema(schema).json(path)
+    return spark.read.schema(schema).json(join_path(out_dir, "metrics"))
+
+
+def metrics_summary(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Job: train and save both models; returns the test metrics of each with the run's metadata, as written."""
+    out_dir = out_dir or scratch_path(spark, "training")
+    train_and_save(spark, root, out_dir)
+    return read_summary(spark, join_path(out_dir, "summary"))
 
 
 def calibrate_isotonic(spark: SparkSession, root: str) -> DataFrame:
@@ -311,8 +339,3 @@ def logistic_for_scoring(spark: SparkSession, root: str) -> est.TrainedModel:
     run = fit_on_split(spark, root, models=(est.LOGISTIC,))
     run.release()
     return run.models[est.LOGISTIC]
-
-
-def probability_from_inputs(model: est.TrainedModel, values: dict[str, F.Column]) -> F.Column:
-    """Probability for already-resolved feature values (scaled here with the training scaler)."""
-    return sigmoid(model.linear_margin({c: model.scaler.column(c, values[c]) for c in model.features}))

@@ -85,22 +85,6 @@ def scan_feature_csv(spark: SparkSession, root: str) -> DataFrame:
     return feature_table(spark, root)
 
 
-def dedup_by_score(features: DataFrame, key=("pond_id", "date"), score: str = SCORE) -> DataFrame:
-    """One row per (pond, date): the one with the larger score, NULL last.
-
-    Rows still tied are equal for every purpose the scoring jobs have; a
-    stable order over all columns keeps the choice deterministic.
-    """
-    cols = [c for c in features.columns if c not in key]
-    order = F.struct(
-        F.col(score).isNotNull().alias("_has"),
-        F.col(score).alias("_s"),
-        *[F.col(c) for c in cols if c != score],
-    )
-    agg = features.groupBy(*key).agg(F.max(F.struct(order.alias("o"), F.struct(*cols).alias("v"))).alias("m"))
-    return agg.select(*key, "m.v.*")
-
-
 def _typed_export_sql() -> str:
     cols = []
     for f in FEATURE_EXPORT_SCHEMA.fields:

@@ -125,8 +125,8 @@ def test_model_roundtrip_gives_identical_predictions(spark, data_dir):
     assert all(r.max_abs_diff == 0.0 and r.n_rows > 0 and r.n_features > 0 for r in out)
 
 
-def test_train_and_compare_laws(spark, data_dir):
-    rows = training.train_and_compare(spark, os.path.join(data_dir, "sf0.01")).collect()
+def test_train_and_compare_laws(spark, data_dir, tmp_path):
+    rows = training.train_and_compare(spark, os.path.join(data_dir, "sf0.01"), str(tmp_path / "run")).collect()
     assert {(r.model, r.variant, r.split) for r in rows} == {
         (m, v, s) for m in ("logistic", "random_forest") for v in ("raw", "calibrated") for s in ("train", "test")
     }
@@ -137,6 +137,15 @@ def test_train_and_compare_laws(spark, data_dir):
     assert auc[("logistic", "raw", "test")] > 0.6
     for m in ("logistic", "random_forest"):
         assert abs(auc[(m, "calibrated", "test")] - auc[(m, "raw", "test")]) <= 0.05
+    summary = {r.model: r for r in training.read_summary(spark, str(tmp_path / "run" / "summary")).collect()}
+    assert set(summary) == {"logistic", "random_forest"}
+    for r in rows:
+        if r.split == "test":
+            prefix = "test_" if r.variant == "raw" else "calibrated_test_"
+            assert (summary[r.model][prefix + "roc_auc"], summary[r.model][prefix + "brier_score"]) == (r.roc_auc, r.brier)
+    run = summary["logistic"]
+    assert run.trained_at is not None and run.n_features > 0
+    assert (run.random_state, run.cross_validation_type) == (splits.SEED, "spatial_blocking")
 
 
 def test_rank_ponds_and_predict_risk_laws(spark, data_dir):

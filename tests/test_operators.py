@@ -124,6 +124,25 @@ def test_quantiles_equal_numpy_linear(spark, max_bracket):
     assert q[("y", 0.5)] == 2.5
 
 
+def test_quantile_jobs_do_not_grow_with_the_columns(spark):
+    rng = np.random.default_rng(6)
+    df = spark.createDataFrame(rng.normal(size=(400, 6)).tolist(), ", ".join(f"c{k} double" for k in range(6)))
+    jobs = []
+    for cols in (df.columns[:1], df.columns):
+        group = f"quantiles of {len(cols)}"
+        spark.sparkContext.setJobGroup(group, group)
+        quantiles(df, cols, [0.1, 0.5, 0.9], max_bracket=20, accuracy=100)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < jobs[1] <= jobs[0] + 6
+
+
+def test_quantiles_between_two_values_with_many_copies(spark):
+    df = spark.range(2000).selectExpr("double(id % 2) v")
+    q = quantiles(df, ["v"], [0.25, 0.5, 0.75], max_bracket=10, accuracy=100)
+    assert [q[("v", p)] for p in (0.25, 0.5, 0.75)] == [0.0, 0.5, 1.0]
+
+
 def test_rank_within_groups_is_exact_across_buckets(spark):
     rows = [(i % 3 if i % 10 else None, i) for i in range(3000)]
     df = spark.createDataFrame(rows, "g int, v long")
