@@ -12,11 +12,17 @@ from tarnwatch.llm.tables import table
 
 COSINE = 0.98
 
+# Whatever links with a vector that a query links with is at least this near to the query.
+CROWD = 2 * COSINE**2 - 1
+
 # Vectors in one graph, and queries put to a graph by one task.
 SHARD, QUERIES = 8192, 8192
 
 # Neighbours of a vector on the upper levels; twice as many on the lowest.
-NEIGHBOURS = 12
+NEIGHBOURS = 16
+
+# The beam that every search for links starts with.
+BEAM = 32
 
 # An audit puts so many queries, and so large a part of them must find the nearest vector.
 RECALL, AUDITED = 0.999, 512
@@ -32,6 +38,11 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
+def in_crowd(near: np.ndarray) -> np.ndarray:
+    """Whether most of what a query's beam holds is so near that links may lie beyond the beam."""
+    return (near >= CROWD).sum(axis=1) > near.shape[1] // 2
+
+
 class SmallWorld:
     """A hierarchical navigable small-world graph over unit vectors.
 
@@ -113,33 +124,48 @@ class SmallWorld:
         return ids, near
 
     def _widen(self, queries: np.ndarray, ids: np.ndarray, near: np.ndarray, links: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
-        """Follow the nearest vector not followed yet, for each query, until the ``beam`` nearest all are."""
+        """Follow the nearest vectors not followed yet, some at a time, for each query, until the ``beam`` nearest all are."""
         pad = max(0, beam - ids.shape[1])
         ids = np.pad(ids, ((0, 0), (0, pad)), constant_values=-1)
-        near = np.pad(near, ((0, 0), (0, pad)), constant_values=-2.0)
+        near = np.pad(near, ((0, 0), (0, pad)), constant_values=-2)
         open_ = ids >= 0
-        going = np.arange(len(queries))
+        seen = np.zeros((len(queries), len(self.vectors)), dtype=np.int32)
+        known, place = np.nonzero(open_)
+        seen[known, ids[known, place]] = 1
+        some = max(1, beam // 8)
+        going = np.flatnonzero(open_.any(axis=1))
         while len(going):
+            rows = np.arange(len(going))[:, None]
             value = np.where(open_[going], near[going], -3.0)
-            pick = value.argmax(axis=1)
-            left = value[np.arange(len(going)), pick] > -3
-            going, pick = going[left], pick[left]
-            if not len(going):
-                break
-            open_[going, pick] = False
-            next_ids = links[ids[going, pick]]
-            fresh = (next_ids >= 0) & ~(next_ids[:, :, None] == ids[going][:, None, :]).any(axis=2)
-            cosines = np.einsum("qd,qnd->qn", queries[going], self.vectors[next_ids])
-            all_ids = np.hstack([ids[going], np.where(fresh, next_ids, -1)])
-            all_near = np.hstack([near[going], np.where(fresh, cosines, -2.0)])
-            all_open = np.hstack([open_[going], fresh])
+            pick = np.argpartition(-value, some - 1, axis=1)[:, :some]
+            followed = open_[going[:, None], pick]
+            open_[going[:, None], pick] = False
+            next_ids = np.where(followed[:, :, None], links[ids[going[:, None], pick]], -1).reshape(len(going), -1)
+            row, place = np.nonzero((next_ids >= 0) & (seen[going[:, None], next_ids] == 0))
+            new = next_ids[row, place]
+            # A vector that several links lead to counts once: the last number written for it stays.
+            number = np.arange(1, len(new) + 1, dtype=np.int32)
+            seen[going[row], new] = number
+            once = seen[going[row], new] == number
+            row, place, new = row[once], place[once], new[once]
+            new_ids = np.full(next_ids.shape, -1, dtype=ids.dtype)
+            new_near = np.full(next_ids.shape, -2, dtype=near.dtype)
+            new_ids[row, place] = new
+            new_near[row, place] = np.einsum("nd,nd->n", queries[going[row]], self.vectors[new])
+            all_ids = np.hstack([ids[going], new_ids])
+            all_near = np.hstack([near[going], new_near])
+            all_open = np.hstack([open_[going], new_ids >= 0])
             best = np.argpartition(-all_near, beam - 1, axis=1)[:, :beam]
-            rows = np.arange(len(going))[:, None]
             ids[going], near[going], open_[going] = all_ids[rows, best], all_near[rows, best], all_open[rows, best]
+            going = going[open_[going].any(axis=1)]
         return ids, near
 
-    def audited_beam(self, beam: int = 32, seed: int = 1) -> int:
-        """The beam, doubled as often as it takes to find the nearest vector for ``RECALL`` of queries that barely link."""
+    def audited_beam(self, beam: int = BEAM, seed: int = 1) -> int:
+        """The beam, doubled as often as it takes to answer ``RECALL`` of queries that barely link with one vector.
+
+        A query is answered if the nearest vector is found, or if it lies in a
+        crowd, as ``links_of`` then compares it with all vectors.
+        """
         count, size = self.vectors.shape
         random = np.random.default_rng(seed)
         sample = random.permutation(count)[:AUDITED]
@@ -149,8 +175,12 @@ class SmallWorld:
         length = np.linalg.norm(noise, axis=1, keepdims=True)
         asked = COSINE * own + np.sqrt(1 - COSINE**2) * np.divide(noise, length, out=np.zeros_like(noise), where=length > 1e-9)
         best = (asked.astype(np.float32) @ self.vectors.T).max(axis=1)
-        while beam < count and (self.search(asked, beam)[1].max(axis=1) >= best - 1e-5).mean() < RECALL:
+        near = self.search(asked, beam)[1]
+        alone = ~in_crowd(near)
+        near = near[alone]
+        while beam < count and (near.max(axis=1) < best[alone] - 1e-5).sum() > (1 - RECALL) * len(asked):
             beam *= 2
+            near = self.search(asked[alone], beam)[1]
         return min(beam, count)
 
 
@@ -160,7 +190,7 @@ def links_of(
     """How many vectors each query links with, and pairs (query, vector) that join all that do.
 
     The graph finds the candidates; their cosine, at least ``COSINE``, is taken
-    in double precision.  A query whose whole beam links may have more links:
+    in double precision.  A query in a crowd may have links beyond its beam:
     its beam becomes the whole shard, compared in blocks.  Of those links only
     as many are returned as join the vectors.  ``own`` is each query's own
     place among the vectors, or -1.
@@ -170,11 +200,14 @@ def links_of(
     found: list[np.ndarray] = []
     wide: list[np.ndarray] = []
     close = COSINE - 1e-4
-    for part in np.array_split(np.arange(len(queries)), len(queries) // 1024 + 1):
-        ids, near = graph.search(queries[part], beam)
-        full = (near >= close).sum(axis=1) > beam // 2
+    for part in np.array_split(np.arange(len(queries)), len(queries) // 256 + 1):
+        ids, near = graph.search(queries[part], min(beam, BEAM))
+        full = in_crowd(near)
         wide.append(part[full])
-        row, column = np.nonzero((near >= close) & (ids != own[part][:, None]) & ~full[:, None])
+        part, ids, near = part[~full], ids[~full], near[~full]
+        if beam > BEAM:
+            ids, near = graph.search(queries[part], beam)
+        row, column = np.nonzero((near >= close) & (ids != own[part][:, None]))
         q, v = part[row], ids[row, column]
         true = np.einsum("ij,ij->i", queries[q], exact[v]) >= COSINE
         np.add.at(counts, q[true], copies[v[true]])
