@@ -49,25 +49,37 @@ def test_texts_that_share_a_digest_stay_apart(spark, tmp_path):
     }
 
 
+def units_of(line):
+    """The line in pieces of 4 words or more up to the end of a sentence, and of 12 at most."""
+    out, n = [""], 0
+    for word in re.findall(r"\s*\S+\s*|\s+", line):
+        out[-1], n = out[-1] + word, n + 1
+        if word[-1].isspace() and (n == 12 or n > 3 and word.rstrip()[-1:] in (".", "!", "?")):
+            out, n = [*out, ""], 0
+    return out if len(out) == 1 or out[-1] else out[:-1]
+
+
 def without_repeats(texts):
-    """Brute force: drop the lines of each window that stood before, unless they are in its first place."""
+    """Brute force: drop the units of each window that stood before, unless they are in its first place."""
     first, out = {}, []
     for doc, text in enumerate(texts):
-        rows = text.split("\n")
-        full = [i for i, row in enumerate(rows) if row.strip()]
+        rows = [(line, unit) for line, row in enumerate(text.split("\n")) for unit in units_of(row)]
+        full = [i for i, (_, unit) in enumerate(rows) if unit.strip()]
         gone = set()
         for pos in range(len(full) - 2):
-            window = tuple(rows[i].strip() for i in full[pos : pos + 3])
+            window = tuple(rows[i][1].strip() for i in full[pos : pos + 3])
             at = first.setdefault(window, (doc, pos))
             if at != (doc, pos):
                 gone |= {full[pos + k] for k in range(3) if at[0] != doc or pos + k >= at[1] + 3}
-        out.append("\n".join(row for i, row in enumerate(rows) if i not in gone))
+        left = [row for i, row in enumerate(rows) if i not in gone]
+        out.append("\n".join("".join(unit for _, unit in group) for _, group in itertools.groupby(left, lambda row: row[0])))
     return out
 
 
 def test_repeated_lines_go_as_by_brute_force(spark):
     random.seed(3)
     texts = ["\n".join(random.choices(["a", "b", " a", "c", "", "d"], k=random.randint(0, 14))) for _ in range(150)] + [LONG]
+    texts += ["".join(random.choices(["a ", "b.  ", "c d e f! ", "\n", "  ", "g " * 13], k=random.randint(0, 40))) for _ in range(150)]
     frame = docs(spark, texts).union(docs(spark, [None]).withColumn("doc_id", F.lit(-1).cast("long")))
     got = lines.drop_repeated_lines(frame)
     assert got.columns == [*frame.columns, "lines_dropped"]
@@ -77,6 +89,19 @@ def test_repeated_lines_go_as_by_brute_force(spark):
     assert lines.drop_repeated_lines(frame.limit(0)).count() == 0
 
 
+def test_passages_within_lines_go(spark):
+    random.seed(5)
+
+    def words(n):
+        return " ".join("".join(random.choices("abcdefgh", k=6)) for _ in range(n))
+
+    passage = " ".join(words(9) + "." for _ in range(6))
+    texts = [f"{words(7)}. {passage} {words(8)}.", f"{words(5)}. {passage} {words(6)}.\n\n  {words(30)}", passage, words(60)]
+    rows = lines.drop_repeated_lines(docs(spark, [*texts, texts[3]])).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == [texts[0], texts[1].replace(passage + " ", ""), "", texts[3], ""]
+    assert [r.lines_dropped for r in rows] == [0, 1, 1, 0, 1]
+
+
 def test_components_equal_a_search(spark):
     random.seed(5)
     links = [(random.randint(0, 400), random.randint(0, 400)) for _ in range(260)] + [(k, k + 1) for k in range(1000, 1060)]
