@@ -109,9 +109,9 @@ def pseudonym(kind: str, found: str, permute: Permutation) -> str | None:
         return _refill(found, new + str(luhn_digit(new)))
     if kind == "address":
         parts = [int(p) for p in found.split(".")]
-        if max(parts) > 255 or not 1 <= parts[0] <= 223:
+        if max(parts) > 255:
             return None
-        new = permute(int.from_bytes(bytes(parts), "big"), 1 << 32, kind, lambda v: 1 <= v >> 24 <= 223)
+        new = permute(int.from_bytes(bytes(parts), "big"), 1 << 32, kind)
         return ".".join(map(str, new.to_bytes(4, "big")))
     if kind == "phone":
         own = digits[-10:]
@@ -158,8 +158,9 @@ def _replaced(text: str, permute: Permutation) -> tuple[str, int]:
 def replace_personal_data(docs: DataFrame, key: bytes | None = None) -> DataFrame:
     """Texts in which personal numbers, dates, mailboxes and credentials are pseudonyms of the same format.
 
-    Card numbers count if their check digit is right, addresses, phone numbers
-    and dates if such exist; anything else stays.  A value has the same
+    Card numbers count if their check digit is right, addresses if none of their
+    four numbers is above 255, phone numbers and dates if such exist; anything
+    else stays.  A value has the same
     pseudonym wherever it occurs, so documents stay linked, and the ``key``
     (up to 64 bytes) is needed to find it.  Without one, a new key is drawn for this
     DataFrame: links then hold within it alone.

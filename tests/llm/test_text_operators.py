@@ -163,6 +163,14 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert "ann.b7" not in first and "555-4393" not in first and "10.1.2.3" not in first
 
 
+def test_every_address_gets_a_pseudonym(spark):
+    # Made-up addresses; the last has a number that is too high.
+    found = ["233.254.104.120", "0.1.2.3", "255.255.255.255", "10.1.2.3", "256.1.2.3"]
+    rows = pseudonyms.replace_personal_data(docs(spark, found), b"key").orderBy("doc_id").collect()
+    assert [r.replaced for r in rows] == [1, 1, 1, 1, 0] and rows[4].text == found[4]
+    assert all(r.text != t and max(map(int, r.text.split("."))) < 256 for r, t in zip(rows[:4], found[:4], strict=True))
+
+
 def test_paths_have_the_best_score():
     rng = np.random.default_rng(0)
     sizes = rng.integers(0, 6, 40)
