@@ -129,7 +129,7 @@ def fit_rules(docs: DataFrame, labels: DataFrame, rows: int = 10_000, penalty: f
     data = (
         with_statistics(texts.select(F.col("quality").cast("double").alias("label"), "text"))
         .select("label", *STATISTICS)
-        .coalesce(1)
+        .repartition(1)
         .sortWithinPartitions("label", *STATISTICS)
         .checkpoint()
     )

@@ -208,6 +208,13 @@ def test_quality_of_held_out_texts(spark, data_dir):
     assert one_class.rules == () and one_class.intercept > 5
 
 
+def test_texts_for_quality_rules_are_read_in_parallel(spark):
+    # Each partition makes its own texts, so they differ only if each is read by a task of its own.
+    texts = spark.range(0, 400, 1, 4).select(F.col("id").alias("doc_id"), F.expr("repeat('word ', 1 + 20 * spark_partition_id())").alias("text"))
+    labels = spark.range(400).select(F.col("id").alias("doc_id"), (F.col("id") >= 200).cast("int").alias("quality"))
+    assert quality.fit_rules(texts, labels).rules
+
+
 def test_the_longest_rule_wins():
     trie = urls.RuleTrie([urls.Rule("allow", "org", "/"), urls.Rule("block", "a.org", "/x/y"), urls.Rule("allow", "b.a.org", "/x/yz/")])
     found = {u: (r and r.host + r.path) for u in ("a.org/x/yq", "b.a.org/x/yz/", "b.a.org/x/yz", "ba.org/x/y", "org/", "com/", "org")
