@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarnwatch.llm.contraction import subtree_sums
+from tarnwatch.session import cut_lineage
 
 
 def _with_nodes(turns: DataFrame) -> DataFrame:
@@ -67,7 +68,7 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
     silent = everyone.join(turns.select("conv_id").distinct(), "conv_id", "left_anti").select(root.alias("node"), "conv_id")
     ended = steps.where("ends").select(node, "conv_id").unionByName(silent).groupBy("node").agg(F.array_sort(F.collect_list("conv_id")).alias("ended"))
     kids = nodes.where("parent IS NOT NULL").groupBy(F.col("parent").alias("node")).agg(F.count(F.lit(1)).alias("n_children"))
-    full = nodes.join(kids, "node", "left").withColumn("n_children", F.coalesce("n_children", F.lit(0).cast("long"))).checkpoint()
+    full = cut_lineage(nodes.join(kids, "node", "left").withColumn("n_children", F.coalesce("n_children", F.lit(0).cast("long"))))
     sums = subtree_sums(
         full.select(
             "node", "parent", "depth",
