@@ -5,7 +5,7 @@ import os
 import pytest
 
 from compare import assert_same_rows, duck
-from tarnwatch.plans import eda, evaluation, features, intake, quality, scoring
+from tarnwatch.plans import eda, evaluation, features, intake, monitoring, quality, scoring
 from tarnwatch.sources import chemistry, gauge, satellite, visits
 from tarnwatch.sources import features as export
 
@@ -54,6 +54,9 @@ CASES = {
     "date_chunks": (chemistry.date_chunks, chemistry.DATE_CHUNKS_SQL),
     "ingest_gauge_sites": (gauge.gauge_stations, gauge.INGEST_GAUGE_SITES_SQL),
     "pixels_in_buffer": (satellite.pixels_in_buffer, satellite.PIXELS_IN_BUFFER_SQL),
+    "water_quality_trends": (monitoring.water_quality_trends, monitoring.WATER_QUALITY_TRENDS_SQL),
+    "warning_lead": (monitoring.warning_lead, monitoring.WARNING_LEAD_SQL),
+    "bloom_spread": (monitoring.bloom_spread, monitoring.BLOOM_SPREAD_SQL),
     "satellite_series": (satellite.series_from_tables, satellite.SATELLITE_SERIES_SQL),
     "asof_nearest": (features.asof_nearest, features.ASOF_NEAREST_SQL),
     "rolling_ndvi": (features.rolling_ndvi, features.ROLLING_NDVI_SQL),
