@@ -39,12 +39,15 @@ def cluster_count(n_ponds: int, n_locations: int, share: float = 0.3, max_cluste
     return k
 
 
-def spatial_clusters(points: DataFrame, seed: int = SEED, share: float = 0.3, max_clusters: int | None = None) -> DataFrame:
+def spatial_clusters(
+    points: DataFrame, seed: int = SEED, share: float = 0.3, max_clusters: int | None = None, clusters: int | None = None
+) -> DataFrame:
     """K-means on pond coordinates, run to convergence: ``pond_id, lat, lon, cluster``.
 
     Ponds without coordinates are left out.  The number of clusters grows
     with the ponds (``share``); ``max_clusters`` bounds it when k-means cost
-    matters more than cluster granularity.
+    matters more than cluster granularity.  ``clusters`` fixes it instead, at
+    most one per distinct location.
     """
     pts = points.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
     stats = pts.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("lat", "lon").alias("d")).first()
@@ -53,7 +56,7 @@ def spatial_clusters(points: DataFrame, seed: int = SEED, share: float = 0.3, ma
         return pts.select("pond_id", "lat", "lon", F.lit(None).cast("int").alias("cluster"))
     if d < 2:
         return pts.select("pond_id", "lat", "lon", F.lit(0).alias("cluster"))
-    k = cluster_count(n, d, share, max_clusters)
+    k = min(clusters, d) if clusters else cluster_count(n, d, share, max_clusters)
     vec = VectorAssembler(inputCols=["lat", "lon"], outputCol="_xy").transform(pts)
     model = KMeans(k=k, seed=seed, featuresCol="_xy", predictionCol="cluster", maxIter=MAX_TURNS, tol=1e-9).fit(vec)
     return model.transform(vec).select("pond_id", "lat", "lon", F.col("cluster").cast("int").alias("cluster"))

@@ -8,6 +8,7 @@ identifiers, coordinates, the label and the earlier model's score.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -142,13 +143,34 @@ def fit_on_split(
     df = labelled_table(spark, root)
     with_split = est.spread_over_slots(split_rows(df, seed)).persist()
     train = with_split.where(F.col("split") == "train")
-    medians_all = prepare.fit_medians(train, prepare.candidate_features(df))
-    kept = prepare.kept_features(medians_all)
-    medians = {c: medians_all[c] for c in kept}
-    train_filled = prepare.filled(train, medians, LABEL, keep=KEY)
+    fitted = fit_models(train, prepare.candidate_features(df), models, calibrate, seed)
+    return TrainingRun(with_split, fitted.features, fitted.medians, fitted.models, fitted.calibrated)
+
+
+@dataclass
+class FittedModels:
+    """Models that share their features and the medians for missing values."""
+
+    features: list[str]
+    medians: dict[str, float]
+    models: dict[str, est.TrainedModel]
+    calibrated: dict[str, est.CalibratedModel]
+
+
+def fit_models(
+    train: DataFrame, candidates: Sequence[str], models: Sequence[str] = (est.LOGISTIC, est.FOREST), calibrate: bool = False, seed: int = splits.SEED
+) -> FittedModels:
+    """Fit ``models`` on the rows of ``train`` alone: medians, scaling and class weights come from them too.
+
+    Persist ``train`` first; every model reads it many times.
+    """
     for name in models:
         if name not in (est.LOGISTIC, est.FOREST):
             raise ValueError(f"unknown model {name!r}")
+    medians_all = prepare.fit_medians(train, candidates)
+    kept = prepare.kept_features(medians_all)
+    medians = {c: medians_all[c] for c in kept}
+    train_filled = prepare.filled(train, medians, LABEL, keep=KEY)
 
     def fit_one(name: str):
         if name == est.LOGISTIC:
@@ -162,8 +184,7 @@ def fit_on_split(
     with ThreadPoolExecutor(max_workers=len(models)) as pool:
         results = list(pool.map(fit_one, models))
     fitted = {name: model for name, model, _ in results}
-    calibrated = {name: cal for name, _, cal in results if cal is not None}
-    return TrainingRun(with_split, kept, medians, fitted, calibrated)
+    return FittedModels(kept, medians, fitted, {name: cal for name, _, cal in results if cal is not None})
 
 
 def scored_split(run: TrainingRun) -> DataFrame:
