@@ -14,7 +14,7 @@ import datetime as dt
 
 from pyspark.sql import SparkSession
 
-from tarnwatch.plans import eda, evaluation, features, intake, quality, scoring, training
+from tarnwatch.plans import eda, evaluation, explain, features, intake, monitoring, operations, quality, scoring, training, validation
 from tarnwatch.session import cluster_settings
 from tarnwatch.sources import chemistry, gauge, satellite, visits
 from tarnwatch.sources.sinks import write_table
@@ -32,7 +32,14 @@ JOBS = {
     "train_and_compare": training.train_and_compare,
     "metrics_by_version": evaluation.metrics_by_version,
     "rank_ponds": scoring.rank_ponds,
+    "rank_from_raw": operations.rank_from_raw,
+    "spatial_cv": validation.spatial_cv,
+    "ranking_backtest": validation.ranking_backtest,
     "predict_risk": scoring.predict_risk,
+    "explain_prediction": explain.explain_prediction,
+    "water_quality_trends": monitoring.water_quality_trends,
+    "warning_lead": monitoring.warning_lead,
+    "bloom_spread": monitoring.bloom_spread,
     "export_rankings": scoring.export_rankings,
     "nearest_station": features.nearest_station,
     "pond_profile": eda.pond_profile,
@@ -47,9 +54,9 @@ def main(argv=None) -> None:
     parser.add_argument("tables", help="folder holding <table>.parquet inputs")
     parser.add_argument("--out", help="where to write the job's result")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
-    parser.add_argument("--date", default=dt.date.today().isoformat(), help="rank_ponds: the day to rank for; today by default")
-    parser.add_argument("--top", type=int, default=scoring.TOP, help="rank_ponds: how many ponds to list")
-    parser.add_argument("--min-priority", type=float, default=scoring.MIN_PRIORITY, help="rank_ponds: the lowest priority to list, 0 to 1")
+    parser.add_argument("--date", default=dt.date.today().isoformat(), help="rank_ponds, rank_from_raw: the day to rank for; today by default")
+    parser.add_argument("--top", type=int, default=scoring.TOP, help="rank_ponds, rank_from_raw: how many ponds to list")
+    parser.add_argument("--min-priority", type=float, default=scoring.MIN_PRIORITY, help="rank_ponds, rank_from_raw: the lowest priority to list, 0 to 1")
     parser.add_argument("--model", help="rank_ponds, predict_risk: folder of a saved model, instead of training one")
     args = parser.parse_args(argv)
     builder = SparkSession.builder.appName(f"tarnwatch-{args.job}")
@@ -59,7 +66,7 @@ def main(argv=None) -> None:
     options = {}
     if args.job in ("rank_ponds", "predict_risk"):
         options["model_dir"] = args.model
-    if args.job == "rank_ponds":
+    if args.job in ("rank_ponds", "rank_from_raw"):
         options |= {"on_date": args.date, "top": args.top, "min_priority": args.min_priority}
     result = JOBS[args.job](spark, args.tables, **options)
     if args.out:

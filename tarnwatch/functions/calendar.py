@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
+import warnings
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -52,3 +54,9 @@ def calendar_columns(date: Column | str = "date") -> dict[str, Column]:
         "is_bloom_season": is_bloom_season(date),
         "days_since_bloom_start": days_since_bloom_start(date),
     }
+
+
+def warn_if_future(day: dt.date) -> None:
+    """Warn when data up to ``day`` are asked for and it lies after today (UTC)."""
+    if day > dt.datetime.now(dt.timezone.utc).date():
+        warnings.warn(f"{day} lies in the future; only what is known today can be used", stacklevel=3)

@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tarnwatch.session import cut_lineage
+
 ROWS_PER_BUCKET = 200_000
 MAX_BITS = 20
 _SIGN = -(2**63)
@@ -71,3 +73,17 @@ def rank_within_groups(
     started = joined.withColumn("_start", F.col("_off") + F.sum("_w").over(running) - F.col("_w"))
     expanded = started.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_w") - 1)).alias("_i"))
     return expanded.withColumn(rank_col, (F.col("_start") + F.col("_i")).cast("long")).select(*cols, size_col, rank_col)
+
+
+def numbered(df: DataFrame, order: Sequence[Column], out: str = "rank") -> DataFrame:
+    """Number all rows 1, 2, … by ``order``, which must leave no ties, without sorting them in one task.
+
+    Rows are dealt over tasks by ranges of ``order`` and written once; each
+    task numbers its own, starting after the rows of the ranges before.
+    """
+    dealt = cut_lineage(df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per range: bounded by the number of shuffle partitions.
+    offsets = dealt.groupBy("_part").count().select("_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
+    own = F.row_number().over(Window.partitionBy("_part").orderBy(*order))
+    return dealt.join(F.broadcast(offsets), "_part").withColumn(out, (own + F.col("_before")).cast("int")).drop("_part", "_before")

@@ -315,23 +315,27 @@ def approx_mean_distance(points: DataFrame, x: str, y: str, rel_error: float = 0
     pts = points.select(F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y")).where(
         F.col("x").isNotNull() & F.col("y").isNotNull()
     )
-    b = pts.agg(F.min("x"), F.max("x"), F.min("y"), F.max("y"), F.count(F.lit(1))).first()
-    x0, x1, y0, y1, n = b
-    if n is None or n < 2:
+    x0, x1, y0, y1, n = pts.agg(F.min("x"), F.max("x"), F.min("y"), F.max("y"), F.count(F.lit(1))).first()
+    if n < 2:
         return None, 0.0
+    # Seen from the corner, coordinates are small and their squares keep their digits.
+    pts = pts.select((F.col("x") - x0).alias("x"), (F.col("y") - y0).alias("y"))
     grid = start_grid
     pairs = n * (n - 1) / 2.0
     while True:
         sx = max((x1 - x0) / grid, 1e-12)
         sy = max((y1 - y0) / grid, 1e-12)
-        cells = pts.groupBy(F.floor((F.col("x") - x0) / sx).alias("cx"), F.floor((F.col("y") - y0) / sy).alias("cy")).agg(
+        cells = pts.groupBy(F.floor(F.col("x") / sx).alias("cx"), F.floor(F.col("y") / sy).alias("cy")).agg(
             F.count(F.lit(1)).alias("w"),
             F.avg("x").alias("mx"),
             F.avg("y").alias("my"),
             F.sum(F.pow(F.col("x"), 2)).alias("sxx"),
             F.sum(F.pow(F.col("y"), 2)).alias("syy"),
+            ((F.min("x") == F.max("x")) & (F.min("y") == F.max("y"))).alias("one_place"),
         )
-        spread = cells.agg(F.sum(F.col("sxx") - F.col("w") * F.pow("mx", 2) + F.col("syy") - F.col("w") * F.pow("my", 2))).first()[0]
+        # A cell whose points share one place adds no error, whatever rounding leaves of its variance.
+        within = F.when(F.col("one_place"), 0.0).otherwise(F.col("sxx") - F.col("w") * F.pow("mx", 2) + F.col("syy") - F.col("w") * F.pow("my", 2))
+        spread = cells.agg(F.sum(within)).first()[0]
         bound = 2.0 * math.sqrt(max(spread or 0.0, 0.0) / n)
         stats = pair_distance_stats(cells, "mx", "my", weight="w").first()
         estimate = (stats["sum_d"] or 0.0) / pairs

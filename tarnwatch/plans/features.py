@@ -9,6 +9,7 @@ as-of block is the one that tolerates a gap).
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -65,6 +66,15 @@ def attach_nearest_reading(obs: DataFrame, daily: DataFrame, tolerance_days: int
     return asof_join(obs, right, ["pond_id"], "date", "reading_date", ["fai_latest", "water_refl_latest"], tolerance_days, direction)
 
 
+def attach_nearest_landsat(obs: DataFrame, series: DataFrame, tolerance_days: int = 7) -> DataFrame:
+    """``ndvi_landsat`` and ``ndwi`` from the closest day with a Landsat reading, a second sensor beside Sentinel-2."""
+    values = ["ndvi_landsat", "ndwi"]
+    daily = daily_sums(series.where(F.col("source") == F.lit(sat.LANDSAT)), ["pond_id"], "date", values)
+    means = [F.when(F.col(f"{v}_n") > 0, F.col(f"{v}_sum") / F.col(f"{v}_n")).alias(v) for v in values]
+    right = daily.select("pond_id", F.col("date").alias("reading_date"), *means)
+    return asof_join(obs, right, ["pond_id"], "date", "reading_date", values, tolerance_days, matched_col="landsat_date")
+
+
 def rolling_satellite(daily: DataFrame, windows: Sequence[int] = WINDOWS) -> DataFrame:
     """Per (pond, reading date): trailing NDVI and chlorophyll means, and the one-year NDVI baseline."""
     rolled = trailing_means(daily, ["pond_id"], "date", ["ndvi", "chlorophyll_index"], [*windows, 365], count_name="{v}_n_{w}d")
@@ -439,7 +449,7 @@ def assemble_base(
     out = with_calendar(obs)
     if series is not None:
         daily = sentinel_daily(series)
-        out = attach_nearest_reading(out, daily)
+        out = attach_nearest_landsat(attach_nearest_reading(out, daily), series)
         rolled = rolling_satellite(daily)
         sat_cols = [f"ndvi_mean_{w}d" for w in WINDOWS] + [f"ndvi_anomaly_{w}d" for w in WINDOWS] + [f"chlorophyll_proxy_{w}d" for w in WINDOWS]
         out = out.join(rolled.select(*KEY, *sat_cols), KEY, "left")
@@ -461,16 +471,17 @@ def assemble_base(
     return with_land_use(out)
 
 
-def add_persistence(base: DataFrame, edna: bool = True) -> DataFrame:
+def add_persistence(base: DataFrame, edna: bool = True, measured: DataFrame | None = None) -> DataFrame:
     """Gene-proxy flag, high-chlorophyll counts and the NDVI slope, from table-wide thresholds.
 
-    Both thresholds come from one pass over ``base``; pass a materialised
-    table so the pass does not recompute its joins.
+    Both thresholds come from one pass over ``base``, or over ``measured`` where
+    ``base`` also holds rows that must not move them; pass a materialised table
+    so the pass does not recompute its joins.
     """
     out = base
     order = ["date"]
     if "chlorophyll_proxy_14d" in out.columns:
-        q = quantiles(out, ["chlorophyll_proxy_14d"], [0.7, 0.8])
+        q = quantiles(out if measured is None else measured, ["chlorophyll_proxy_14d"], [0.7, 0.8])
         if edna:
             out = edna_flags(out, threshold=q[("chlorophyll_proxy_14d", 0.7)])
         out = high_value_counts(
@@ -481,38 +492,76 @@ def add_persistence(base: DataFrame, edna: bool = True) -> DataFrame:
     return out
 
 
-def _inputs(spark: SparkSession, root: str) -> dict:
-    return {
-        "obs": visits.panel(spark, root),
-        "chemistry_clean": chem.chemistry(spark, root),
-        "gauge_daily": gauge.daily_values(spark, root),
-        "ponds": read_table(spark, root, "pond_sites"),
-        "stations": gauge.gauge_stations(spark, root),
-    }
+ARRIVALS = {"pond_visits": "received_at", "wq_results": "fetched_at", "gauge_rdb": "fetched_at"}
+SCENES = ("s2_pixels", "landsat_pixels")
 
 
-def build_features(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Job: build, validate and write the feature table; returns the cleaned table as written.
+def known_tables(spark: SparkSession, root: str, on_date: dt.date | None = None) -> dict[str, DataFrame]:
+    """The input tables, or what of them was known at the end of ``on_date`` (UTC).
 
-    The joined base table is written once as a staging table in the output
-    folder; the threshold pass, the persistence windows, the validation report
-    and the final write read it instead of recomputing every join, and a lost
-    executor costs a re-read rather than the whole lineage.  So are the satellite
-    readings, which feed both the nearest-reading and the trailing columns.
+    Rows count by their arrival, and scenes by their date.  The filters are
+    plain comparisons, so they reach the Parquet scans.
     """
+    tables = {name: read_table(spark, root, name) for name in (*ARRIVALS, *SCENES, "pond_sites")}
+    if on_date is not None:
+        midnight = dt.datetime.combine(on_date + dt.timedelta(1), dt.time(), dt.timezone.utc)
+        for name, arrival in ARRIVALS.items():
+            tables[name] = tables[name].where(F.col(arrival) < F.timestamp_seconds(F.lit(int(midnight.timestamp()))))
+        for name in SCENES:
+            tables[name] = tables[name].where(F.col("date") <= F.lit(on_date))
+    return tables
+
+
+def assemble_features(spark: SparkSession, root: str, out_dir: str, on_date: dt.date | None = None, with_all_ponds: bool = False) -> DataFrame:
+    """Every feature of each observation, before validation.
+
+    The joined base table is written once as a staging table in ``out_dir``;
+    the threshold pass, the persistence windows and whatever reads the result
+    use it instead of recomputing every join, and a lost executor costs a
+    re-read rather than the whole lineage.  So are the satellite readings,
+    which feed both the nearest-reading and the trailing columns.
+
+    ``on_date`` leaves out whatever arrived later.  ``with_all_ponds`` adds a row
+    on that date for each registered pond without a visit then, with NULL in
+    ``received_at``; such rows have features like all others but do not move
+    the table-wide thresholds.
+    """
+    tables = known_tables(spark, root, on_date)
+    ponds = tables["pond_sites"]
+    obs = visits.visits_panel(tables["pond_visits"])
+    if with_all_ponds:
+        day = F.lit(on_date).cast("date")
+        unseen = ponds.join(obs.where(F.col("date") == day), "pond_id", "left_anti")
+        targets = unseen.select(
+            "pond_id", day.alias("date"), F.col("latitude").alias("lat"), F.col("longitude").alias("lon"), F.col("area_m2").alias("pond_area_m2")
+        )
+        obs = obs.unionByName(targets, allowMissingColumns=True)
+    readings, staged = join_path(out_dir, "satellite"), join_path(out_dir, "assembled")
+    series = sat.stack_series(sat.sentinel_series(ponds, tables["s2_pixels"]), sat.landsat_series(ponds, tables["landsat_pixels"]))
+    series.write.mode("errorifexists").parquet(readings)
+    base = assemble_base(
+        obs,
+        series=spark.read.parquet(readings),
+        chemistry_clean=chem.clean_chemistry(tables["wq_results"]),
+        gauge_daily=gauge.gauge_daily(tables["gauge_rdb"]),
+        ponds=ponds,
+        stations=gauge.gauge_stations(spark, root),
+    )
+    base.write.mode("errorifexists").parquet(staged)
+    rows = spark.read.parquet(staged)
+    return add_persistence(rows, measured=rows.where(F.col("received_at").isNotNull()))
+
+
+def build_features(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Job: build, validate and write the feature table; returns the cleaned table as written."""
     from tarnwatch.plans.quality import write_validated
 
     out_dir = out_dir or scratch_path(spark, "features")
-    staged = join_path(out_dir, "assembled")
-    readings = join_path(out_dir, "satellite")
-    sat.sentinel_only(spark, root).write.mode("errorifexists").parquet(readings)
-    assemble_base(series=spark.read.parquet(readings), **_inputs(spark, root)).write.mode("errorifexists").parquet(staged)
-    table = add_persistence(spark.read.parquet(staged))
+    table = assemble_features(spark, root, out_dir)
     path = write_validated(spark, table, join_path(out_dir, "features"), key_columns=("pond_id", "date"))
     return spark.read.parquet(path)
 
 
-
 # ------------------------------------------------------------ reference SQL (DuckDB)
 
 _S2 = f"SELECT pond_id, scene_id, date, ndvi, chlorophyll_index, fai, water_reflectance FROM ({sat.SATELLITE_SERIES_SQL}) WHERE source = 'Sentinel-2'"

@@ -11,6 +11,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarnwatch.functions.calendar import warn_if_future
 from tarnwatch.functions.chemistry import standardize_parameter
 from tarnwatch.functions.geo import validate_bbox
 from tarnwatch.functions.parsing import parse_iso_date, parse_number
@@ -259,7 +260,7 @@ def date_chunks(spark: SparkSession, root: str, chunk_days: int = 30) -> DataFra
 
 
 def validate_date_range(start: str, end: str) -> tuple[dt.date, dt.date]:
-    """Parse ISO dates; a malformed date or start after end is an error."""
+    """Parse ISO dates; a malformed date or start after end is an error, an end in the future a warning."""
     try:
         if not all(re.fullmatch(r"\d{4}-\d{2}-\d{2}", d, re.ASCII) for d in (start, end)):
             raise ValueError("other forms of ISO dates are not taken")
@@ -269,6 +270,7 @@ def validate_date_range(start: str, end: str) -> tuple[dt.date, dt.date]:
         raise ValueError(f"dates must be YYYY-MM-DD: {start!r}, {end!r}") from exc
     if s > e:
         raise ValueError(f"start {start} is after end {end}")
+    warn_if_future(e)
     return s, e
 
 

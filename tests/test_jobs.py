@@ -10,7 +10,8 @@ import pytest
 
 from compare import assert_same_rows, duck
 from tarnwatch.plans import eda, features, quality, scoring
-from tarnwatch.sources import chemistry, gauge
+from tarnwatch.sources import chemistry, gauge, visits
+from tarnwatch.sources.catalog import read_table
 from tarnwatch.sources.features import feature_table
 
 NUMBER = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
@@ -219,7 +220,11 @@ def test_forward_fill_can_skip_missing_values(spark):
 
 def test_station_nutrients_in_the_feature_table(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
-    ins = features._inputs(spark, folder)
+    ins = {
+        "obs": visits.panel(spark, folder),
+        "chemistry_clean": chemistry.chemistry(spark, folder),
+        "ponds": read_table(spark, folder, "pond_sites"),
+    }
     base = features.assemble_base(**ins, nutrients="station").collect()
     assert len(base) == ins["obs"].count()
     links = {r.pond_id: r.nearest_station_id for r in features.link_ponds_to_stations(ins["ponds"], features.chemistry_stations(ins["chemistry_clean"])).collect()}
