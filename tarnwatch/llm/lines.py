@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarnwatch.llm.tables import packed, table, unpacked
@@ -77,15 +77,11 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """
     key = F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"))
     keyed = packed(docs, ["doc_id", "text"]).withColumn("doc", key)
-    windows = line_windows(keyed)
-    first = (
-        windows.groupBy("w0", "w1")
-        .agg(F.min(F.struct("doc", "pos")).alias("first"), F.count(F.lit(1)).alias("n"))
-        .where("n > 1")
-        .select("w0", "w1", "first")
-    )
+    # One shuffle brings equal windows together, in order; each then sees the first of them.
+    equal = Window.partitionBy("w0", "w1").orderBy("doc", "pos")
+    windows = line_windows(keyed).withColumn("first", F.first(F.struct("doc", "pos")).over(equal))
     same_doc = F.col("doc") == F.col("first.doc")
-    later = windows.join(first, ["w0", "w1"]).where(~(same_doc & (F.col("pos") == F.col("first.pos"))))
+    later = windows.where(~(same_doc & (F.col("pos") == F.col("first.pos"))))
     # Where a window overlaps its own first place, as in a run of equal lines, that place stays whole.
     covered = F.array_compact(
         F.array(*[F.when(~(same_doc & (F.col("pos") + k < F.col("first.pos") + WINDOW)), F.col("pos") + k) for k in range(WINDOW)])
