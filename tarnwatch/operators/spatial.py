@@ -18,11 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnwatch.functions.geo import EARTH_RADIUS_M, KM_PER_DEGREE, degree_distance_km, haversine_m, lon_half_width_deg
-from tarnwatch.session import broadcast_if_small
+from tarnwatch.session import BROADCAST_ROW_LIMIT, broadcast_if_small
 
 _EPS = 1e-9
-# Nearest-neighbour cells are 1 / RING of the search radius wide.
-RING = 4
 
 
 def _cell_range(lo, hi, size: float):
@@ -61,6 +59,44 @@ def within_radius(
     return joined.withColumn(distance_col, dist).where(F.col(distance_col) <= F.lit(radius_m)).drop("_cy", "_cx")
 
 
+def _nearest_candidates(left: DataFrame, right: DataFrame, max_deg: float) -> DataFrame:
+    """Pairs among which the nearest right row of each left row is, if one lies within ``max_deg``.
+
+    ``left`` has _lat and _lon, ``right`` _rk, _rlat and _rlon.  Right rows are
+    known in the cells of several grids, each twice as fine as the one before,
+    and there are more grids the more rows there are.  A left row takes the
+    finest grid in whose cell it is not alone.  The distance to one of its
+    neighbours there bounds the search, so it looks into a few small cells
+    only, however crowded the area is.
+    """
+    count = right.count()
+    # Fine enough for about one row a cell, also where they lie 64 times as dense as on average.
+    finest = math.ceil(math.log2(max(count, 1)) / 2) + 3
+    size = F.lit(max_deg) / F.pow(F.lit(2.0), F.col("_level"))
+    levels = F.explode(F.sequence(F.lit(0), F.lit(finest))).alias("_level")
+
+    def cell(lat: str, lon: str) -> dict:
+        return {"_cy": F.floor(F.col(lat) / size), "_cx": F.floor(F.col(lon) / size)}
+
+    def shared(df: DataFrame) -> DataFrame:
+        """``df``, derived from the right side and no larger than its rows in all grids, broadcast if that is few."""
+        return F.broadcast(df) if count * (finest + 1) <= BROADCAST_ROW_LIMIT else df
+
+    known = right.select("*", levels).withColumns(cell("_rlat", "_rlon"))
+    place = ["_level", "_cy", "_cx"]
+    some = known.groupBy(*place).agg(F.min(F.struct("_rk", "_rlat", "_rlon")).alias("_some"))
+    met = left.select("*", levels).withColumns(cell("_lat", "_lon")).join(shared(some), place, "left")
+    finest_met = F.max(F.when(F.col("_some").isNotNull(), F.struct("_level", "_some"))).alias("_met")
+    bounded = met.groupBy(*left.columns).agg(finest_met).select(*left.columns, F.coalesce("_met._level", F.lit(0)).alias("_level"), "_met._some")
+    away = F.sqrt(F.pow(F.col("_lat") - F.col("_some._rlat"), 2) + F.pow(F.col("_lon") - F.col("_some._rlon"), 2))
+    reach = F.least(F.coalesce(away, F.lit(max_deg)), F.lit(max_deg)) + F.lit(_EPS)
+    near = bounded.select(*left.columns, "_level", reach.alias("_reach"))
+    for column, at in (("_cy", F.col("_lat")), ("_cx", F.col("_lon"))):
+        cells = F.sequence(F.floor((at - F.col("_reach")) / size), F.floor((at + F.col("_reach")) / size))
+        near = near.withColumn(column, F.explode(cells))
+    return near.join(shared(known), place).drop(*place, "_reach")
+
+
 def nearest_within_degrees(
     left: DataFrame,
     right: DataFrame,
@@ -79,42 +115,18 @@ def nearest_within_degrees(
     Left rows with nothing in range are absent.  Returns ``left_key``, the
     chosen right key, ``distance_km`` and ``right_cols``.
     """
-    # Cells are a quarter of the search radius, so a crowded area spreads over
-    # many join keys; the (usually much smaller) right side is copied to the
-    # 9 x 9 cells a radius can reach, and left rows are keyed by their own cell
-    # without being copied.
-    ring = RING
-    cell = max_km / KM_PER_DEGREE / ring
-    offsets = F.sequence(F.lit(-ring), F.lit(ring))
-    l_cells = left.select(
-        F.col(left_key).alias("_lk"),
-        F.col(left_lat).alias("_llat"),
-        F.col(left_lon).alias("_llon"),
-    ).where(F.col("_llat").isNotNull() & F.col("_llon").isNotNull()).select(
-        "*",
-        F.floor(F.col("_llat") / cell).cast("long").alias("_cy"),
-        F.floor(F.col("_llon") / cell).cast("long").alias("_cx"),
-    )
-    r_sel = right.where(F.col(right_lat).isNotNull() & F.col(right_lon).isNotNull()).select(
-        F.col(right_key).alias("_rk"),
-        F.col(right_lat).alias("_rlat"),
-        F.col(right_lon).alias("_rlon"),
-        *[F.col(c) for c in right_cols],
-    )
-    r_cells = r_sel.select(
-        "*", F.explode(F.transform(offsets, lambda o: F.floor(F.col("_rlat") / cell).cast("long") + o)).alias("_cy")
-    ).select("*", F.explode(F.transform(offsets, lambda o: F.floor(F.col("_rlon") / cell).cast("long") + o)).alias("_cx"))
-    cand = l_cells.join(broadcast_if_small(r_cells), ["_cy", "_cx"])
-    cand = cand.withColumn("distance_km", degree_distance_km("_llat", "_llon", "_rlat", "_rlon")).where(
-        F.col("distance_km") <= F.lit(max_km)
-    )
-    payload = F.struct(F.col("_rk"), F.col("distance_km"), *[F.col(c) for c in right_cols])
-    best = cand.groupBy("_lk").agg(F.min_by(payload, F.struct("distance_km", "_rk")).alias("b"))
+    l_sel = left.select(F.col(left_key).alias("_lk"), F.col(left_lat).alias("_lat"), F.col(left_lon).alias("_lon")).dropna(subset=["_lat", "_lon"])
+    r_sel = right.select(
+        F.col(right_key).alias("_rk"), F.col(right_lat).alias("_rlat"), F.col(right_lon).alias("_rlon"), F.struct(*right_cols).alias("_cols") if right_cols else F.lit(None).alias("_cols")
+    ).dropna(subset=["_rlat", "_rlon"])
+    pairs = _nearest_candidates(l_sel, r_sel, max_km / KM_PER_DEGREE)
+    cand = pairs.withColumn("distance_km", degree_distance_km("_lat", "_lon", "_rlat", "_rlon")).where(F.col("distance_km") <= F.lit(max_km))
+    best = cand.groupBy("_lk").agg(F.min_by(F.struct("_rk", "distance_km", "_cols"), F.struct("distance_km", "_rk")).alias("b"))
     return best.select(
         F.col("_lk").alias(left_key),
         F.col("b._rk").alias(right_key),
         F.col("b.distance_km").alias("distance_km"),
-        *[F.col(f"b.{c}").alias(c) for c in right_cols],
+        *[F.col(f"b._cols.{c}").alias(c) for c in right_cols],
     )
 
 

@@ -18,7 +18,7 @@ from tarnwatch.functions.parsing import parse_iso_date, parse_number, parse_visi
 from tarnwatch.operators.metrics import ranking_metrics
 from tarnwatch.operators.quantiles import quantiles
 from tarnwatch.operators.ranking import rank_within_groups, seeded_hash
-from tarnwatch.operators.spatial import closest_pair_distance, nearest_within_degrees, pair_distance_stats, within_radius
+from tarnwatch.operators.spatial import _nearest_candidates, closest_pair_distance, nearest_within_degrees, pair_distance_stats, within_radius
 from tarnwatch.operators.timeseries import asof_nearest, daily_sums, trailing_means
 from tarnwatch.plans.eda import approx_mean_distance, equal_width_histogram
 from tarnwatch.sources.chemistry import chunk_spans
@@ -381,3 +381,21 @@ def test_gauge_filter_by_station_code_and_dates(spark):
     assert filter_gauge(daily, start="2024-07-02", end="2024-07-31").count() == 0
     with pytest.raises(ValueError):
         filter_gauge(daily, start="2024-08-01", end="2024-07-01")
+
+
+def test_nearest_candidates_stay_few_as_stations_grow(spark):
+    rng = random.Random(14)
+    # A town with half of all stations, and the country around it.
+    per_pond = []
+    for n in (400, 4_000):
+        stations = [(k, *((rng.gauss(40, 0.02), rng.gauss(-74, 0.02)) if k % 2 else (rng.uniform(39, 41), rng.uniform(-75, -73)))) for k in range(n)]
+        ponds = [(k, *((rng.gauss(40, 0.02), rng.gauss(-74, 0.02)) if k % 2 else (rng.uniform(39, 41), rng.uniform(-75, -73)))) for k in range(300)]
+        left = spark.createDataFrame(ponds, "_lk long, _lat double, _lon double")
+        right = spark.createDataFrame(stations, "_rk long, _rlat double, _rlon double")
+        per_pond.append(_nearest_candidates(left, right, 0.45).count() / 300)
+        got = nearest_within_degrees(left, right, 49.95, "_lk", "_rk", "_lat", "_lon", "_rlat", "_rlon", []).collect()
+        assert len(got) == 300
+        for r in got:
+            _, y, x = ponds[r._lk]
+            assert math.isclose(r.distance_km, 111 * min(math.dist((y, x), s[1:]) for s in stations), rel_tol=1e-9)
+    assert per_pond[1] < 1.5 * per_pond[0] and per_pond[1] < 30, per_pond
