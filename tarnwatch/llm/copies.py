@@ -109,7 +109,7 @@ def mark_copies(
     its whole text has been compared with the text of the row that stays.
     Should two texts share a digest, all rows with that digest are grouped by
     their texts instead.  Rows that repeat both doc_id and text of the row that
-    stays are all marked as kept; a missing doc_id counts as the smallest only if all are missing.
+    stays are all marked as kept; a missing doc_id counts as the smallest.
     """
     place = F.col(locator) if locator else F.lit(None).cast("string")
     texts = docs.select("doc_id", place.alias("locator"), normalised(F.col("text")).alias("text"))

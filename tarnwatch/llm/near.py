@@ -176,7 +176,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
     Two texts are near duplicates if at least 0.8 of their different five-word
     shingles are shared in the same order; groups are joined by such links.
     Words are runs of letters and digits in lower case.  A text without words,
-    or without a doc_id, is alone.
+    or without a doc_id, is alone.  Repeated rows count once and come out alike.
 
     Nothing is done for all pairs of a group, however large it is:
 
@@ -194,6 +194,9 @@ def near_copies(docs: DataFrame) -> DataFrame:
     place = scratch_path(spark, "sketches")
     docs.select("doc_id", "text").dropna().mapInPandas(_sketched, SKETCHED).write.parquet(place)
     every = spark.read.parquet(place)
+    # Rows that repeat both doc_id and text are one; only then do the sketches need to be dealt out.
+    if not every.groupBy("doc_id", "same").count().where("count > 1").isEmpty():
+        every = every.dropDuplicates(["doc_id", "same"])
     first_ids = every.groupBy("same").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n"))
     copies = (
         every.select("doc_id", "same").join(first_ids.where("n > 1").select("same", "first"), "same")

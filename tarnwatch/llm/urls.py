@@ -58,13 +58,17 @@ FROM ruled
 
 
 class _Node:
-    """A step in the trie: ``next`` by label or segment; ``ends`` maps what the next segment must start with to a rule."""
+    """A step in the trie: ``next`` by label or segment; ``ends`` maps what the next segment must start with to a rule.
 
-    __slots__ = ("ends", "next", "paths", "whole")
+    ``longest`` is the length of the longest of those beginnings, so a lookup takes the same time however many there are.
+    """
+
+    __slots__ = ("ends", "longest", "next", "paths", "whole")
 
     def __init__(self) -> None:
         self.next: dict[str, _Node] = {}
         self.ends: dict[str, Rule] = {}
+        self.longest = -1
         self.paths: _Node | None = None
         self.whole: Rule | None = None
 
@@ -93,6 +97,7 @@ class RuleTrie:
             for segment in segments:
                 node = node.next.setdefault(segment, _Node())
             node.ends[last] = rule
+            node.longest = max(node.longest, len(last))
 
     def find(self, host: str, path: str) -> Rule | None:
         found: list[Rule] = []
@@ -111,8 +116,7 @@ class RuleTrie:
     @staticmethod
     def _paths(node: _Node | None, segments: list[str]) -> Iterator[Rule]:
         for segment in segments:
-            longest = max(map(len, node.ends), default=-1)
-            for length in range(min(longest, len(segment)) + 1):
+            for length in range(min(node.longest, len(segment)) + 1):
                 if (rule := node.ends.get(segment[:length])) is not None:
                     yield rule
             # A further step needs the slash that ends this segment: the next turn of the loop.
