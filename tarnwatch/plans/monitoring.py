@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tarnwatch.functions.geo import KM_PER_DEGREE, degree_distance_km
 from tarnwatch.functions.parsing import finite_or_null
+from tarnwatch.plans.features import HIGH_CHLOROPHYLL_COUNT_SQL, high_chlorophyll_count
 from tarnwatch.session import broadcast_if_small
 from tarnwatch.sources import chemistry as chem
 from tarnwatch.sources import visits
@@ -129,6 +130,46 @@ def warning_lead(spark: SparkSession, root: str) -> DataFrame:
     return onset_warnings(feature_table(spark, root))
 
 
+# ------------------------------------------------------------------------------------- blooms
+
+
+def blooms_by_year(readings: DataFrame, gap_days: int = DAYS) -> DataFrame:
+    """Per pond and year: reading dates, high ones, and the blooms that began in it.
+
+    A bloom is a run of successive reading dates that are all high, each at
+    most ``gap_days`` after the one before; it counts wholly in the year of its
+    first date.  ``readings`` has ``pond_id``, ``date``, ``chlorophyll_proxy_14d``
+    and the ``threshold`` above which a reading is high.  They are reduced to
+    one row per pond and date first, so a window holds no more rows than the
+    calendar has days, and all steps after that share its partitioning.
+    """
+    value = "chlorophyll_proxy_14d"
+    daily = readings.groupBy("pond_id", "date").agg(F.max(value).alias("peak"), F.coalesce(F.max(F.col(value) > F.col("threshold")), F.lit(False)).alias("high"))
+    in_order = Window.partitionBy("pond_id").orderBy("date")
+    goes_on = F.lag("high").over(in_order) & (F.datediff("date", F.lag("date").over(in_order)) <= gap_days)
+    marked = daily.withColumn("begins", F.col("high") & ~F.coalesce(goes_on, F.lit(False)))
+    numbered = marked.withColumn("bloom", F.count_if("begins").over(in_order))
+    last = F.max(F.when(F.col("high"), F.col("date"))).over(Window.partitionBy("pond_id", "bloom"))
+    lasted = F.when(F.col("begins"), F.datediff(last, "date") + 1).cast("long")
+    return (
+        numbered.withColumn("lasted", lasted)
+        .groupBy("pond_id", F.year("date").alias("year"))
+        .agg(
+            F.count(F.lit(1)).alias("n_dates"),
+            F.count_if("high").alias("n_high"),
+            F.count_if("begins").alias("n_blooms"),
+            F.min(F.when(F.col("begins"), F.col("date"))).alias("first_bloom"),
+            F.coalesce(F.sum("lasted"), F.lit(0)).alias("bloom_days"),
+            F.coalesce(F.max("lasted"), F.lit(0)).alias("longest_days"),
+            F.max("peak").alias("peak_chlorophyll"),
+        )
+    )
+
+
+def bloom_frequency(spark: SparkSession, root: str) -> DataFrame:
+    return blooms_by_year(high_chlorophyll_count(spark, root))
+
+
 # ------------------------------------------------------------------------------------- spread
 
 
@@ -221,3 +262,24 @@ n AS (SELECT k AS distance_km, count(*) FILTER (WHERE t) AS n_after_toxic, count
 SELECT *, toxic_after_toxic / nullif(n_after_toxic, 0) AS rate_after_toxic, toxic_after_clean / nullif(n_after_clean, 0) AS rate_after_clean
 FROM n
 """
+
+# Runs are found by comparing each high date with all others of its pond, not by their order.
+BLOOM_FREQUENCY_SQL = f"""
+WITH d AS (SELECT pond_id, date, max(chlorophyll_proxy_14d) AS peak,
+                  coalesce(bool_or(chlorophyll_proxy_14d > threshold), false) AS high
+           FROM ({HIGH_CHLOROPHYLL_COUNT_SQL}) GROUP BY pond_id, date),
+linked AS (SELECT a.pond_id, a.date, (SELECT max(b.date) FROM d b WHERE b.pond_id = a.pond_id AND b.date < a.date) AS previous FROM d a WHERE a.high),
+firsts AS (SELECT l.pond_id, l.date FROM linked l LEFT JOIN d p ON p.pond_id = l.pond_id AND p.date = l.previous
+           WHERE p.date IS NULL OR NOT p.high OR l.date - l.previous > {DAYS}),
+ends AS (SELECT f.pond_id, f.date, least(
+             coalesce((SELECT min(n.date) FROM firsts n WHERE n.pond_id = f.pond_id AND n.date > f.date), DATE '9999-12-31'),
+             coalesce((SELECT min(n.date) FROM d n WHERE n.pond_id = f.pond_id AND n.date > f.date AND NOT n.high), DATE '9999-12-31')) AS stop FROM firsts f),
+blooms AS (SELECT e.pond_id, e.date, (SELECT max(h.date) FROM d h WHERE h.pond_id = e.pond_id AND h.high AND h.date >= e.date AND h.date < e.stop)
+                  - e.date + 1 AS lasted FROM ends e),
+per_year AS (SELECT pond_id, year(date) AS year, count(*) AS n, min(date) AS first_bloom, sum(lasted) AS total, max(lasted) AS longest
+             FROM blooms GROUP BY ALL)
+SELECT y.pond_id, CAST(y.year AS INTEGER) AS year, y.n_dates, y.n_high, coalesce(b.n, 0) AS n_blooms, b.first_bloom,
+       CAST(coalesce(b.total, 0) AS BIGINT) AS bloom_days, CAST(coalesce(b.longest, 0) AS BIGINT) AS longest_days, y.peak_chlorophyll
+FROM (SELECT pond_id, year(date) AS year, count(*) AS n_dates, count(*) FILTER (WHERE high) AS n_high, max(peak) AS peak_chlorophyll FROM d GROUP BY ALL) y
+LEFT JOIN per_year b ON b.pond_id = y.pond_id AND b.year = y.year
+"""

@@ -57,6 +57,7 @@ CASES = {
     "water_quality_trends": (monitoring.water_quality_trends, monitoring.WATER_QUALITY_TRENDS_SQL),
     "warning_lead": (monitoring.warning_lead, monitoring.WARNING_LEAD_SQL),
     "bloom_spread": (monitoring.bloom_spread, monitoring.BLOOM_SPREAD_SQL),
+    "bloom_frequency": (monitoring.bloom_frequency, monitoring.BLOOM_FREQUENCY_SQL),
     "satellite_series": (satellite.series_from_tables, satellite.SATELLITE_SERIES_SQL),
     "asof_nearest": (features.asof_nearest, features.ASOF_NEAREST_SQL),
     "rolling_ndvi": (features.rolling_ndvi, features.ROLLING_NDVI_SQL),
