@@ -262,25 +262,6 @@ def pond_history(spark: SparkSession, root: str, pond_id: str = "NP000000000") -
     return history(feature_table(spark, root), pond_id)
 
 
-def ordered_panel(df: DataFrame) -> DataFrame:
-    """Rows clustered by pond and sorted by date inside each partition, for writing.
-
-    A hash shuffle on ``pond_id`` with a per-partition sort gives every pond's
-    rows in date order without a global sort into one ordered sequence.
-    """
-    return df.repartition("pond_id").sortWithinPartitions("pond_id", "date")
-
-
-def sorted_pond_ids(df: DataFrame) -> DataFrame:
-    """Distinct pond ids in order (a range-partitioned sort)."""
-    return df.select("pond_id").distinct().orderBy("pond_id")
-
-
-def preview(df: DataFrame, n: int = 5) -> DataFrame:
-    """The first ``n`` rows by pond and date (a bounded top-k, not a full sort)."""
-    return df.orderBy("pond_id", "date").limit(n)
-
-
 # ------------------------------------------------------------------ pair distances
 
 

@@ -553,12 +553,15 @@ def assemble_features(spark: SparkSession, root: str, out_dir: str, on_date: dt.
 
 
 def build_features(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Job: build, validate and write the feature table; returns the cleaned table as written."""
+    """Job: build, validate and write the feature table; returns the cleaned table as written.
+
+    Its files are in order of pond and date, so that reading one pond skips most of them.
+    """
     from tarnwatch.plans.quality import write_validated
 
     out_dir = out_dir or scratch_path(spark, "features")
     table = assemble_features(spark, root, out_dir)
-    path = write_validated(spark, table, join_path(out_dir, "features"), key_columns=("pond_id", "date"))
+    path = write_validated(spark, table, join_path(out_dir, "features"), key_columns=KEY, sort_by=KEY)
     return spark.read.parquet(path)
 
 

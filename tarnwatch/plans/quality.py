@@ -79,8 +79,8 @@ def _read_report(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.schema(REPORT_SCHEMA).json(table_path + "_report")
 
 
-def write_validated(spark: SparkSession, df: DataFrame, path: str, key_columns=()) -> str:
-    """Write ``df`` with infinities as NULL and constant columns dropped.
+def write_validated(spark: SparkSession, df: DataFrame, path: str, key_columns=(), sort_by=()) -> str:
+    """Write ``df`` with infinities as NULL and constant columns dropped, all files in order of ``sort_by`` if given.
 
     Alongside it go ``<path>_report`` (per-column checks, JSON lines) and
     ``<path>_issues`` (human-readable findings).  Returns ``path``.
@@ -89,7 +89,7 @@ def write_validated(spark: SparkSession, df: DataFrame, path: str, key_columns=(
     rows = report.collect()
     dropped = [r["column"] for r in rows if r["dropped"] and r["column"] not in key_columns]
     cleaned = without_infinities(df).drop(*dropped)
-    cleaned.write.mode("errorifexists").parquet(path)
+    (cleaned.orderBy(*sort_by) if sort_by else cleaned).write.mode("errorifexists").parquet(path)
     report.coalesce(1).write.mode("errorifexists").json(path + "_report")
     issues = []
     for r in rows:

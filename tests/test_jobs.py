@@ -7,6 +7,7 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_same_rows, duck
 from tarnwatch.plans import eda, features, quality, scoring
@@ -177,6 +178,10 @@ def test_build_features_has_one_row_per_observation(spark, data_dir, tmp_path):
         assert c in table.columns
     # Gene flags without measurements are constant, so validation drops them.
     assert "edna_sxt_detected" not in table.columns
+    # Each pond's rows lie together in the files, and in order of their dates.
+    files = table.groupBy(F.input_file_name().alias("file")).agg(F.min(F.struct("pond_id", "date")).alias("first"), F.max(F.struct("pond_id", "date")).alias("last"))
+    spans = sorted((tuple(r["first"]), tuple(r["last"])) for r in files.collect())
+    assert all(before[1] < after[0] for before, after in zip(spans, spans[1:]))
 
 
 def test_feature_csv_round_trip(spark, data_dir, tmp_path):

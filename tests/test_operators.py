@@ -165,6 +165,18 @@ def test_roc_and_pr_auc_small_case(spark):
     assert one_class.roc_auc is None and one_class.pr_auc == 1.0
 
 
+def test_roc_auc_over_many_ranges_counts_every_pair(spark):
+    rng = random.Random(5)
+    rows = [(rng.choice("ab"), rng.randrange(400) / 400, rng.randrange(2)) for _ in range(1500)]
+    df = spark.createDataFrame(rows, "g string, p double, y int").repartition(5)
+    found = {r.g: r for r in ranking_metrics(df, "p", "y", ["g"]).collect()}
+    for group, row in found.items():
+        toxic, clean = ([p for g, p, y in rows if g == group and y == label] for label in (1, 0))
+        wins = sum((p > q) + (p == q) / 2 for p in toxic for q in clean)
+        assert math.isclose(row.roc_auc, wins / len(toxic) / len(clean), rel_tol=1e-12)
+        assert (row.n, row.n_positive) == (len(toxic) + len(clean), len(toxic))
+
+
 def test_parameter_names_follow_first_matching_rule(spark):
     names = ["Chlorophyll a", "Chlorophyll b", "Pheophytin a", "Phosphorus", "Nitrate", "  TURBIDITY ", "pH", "Dissolved oxygen (DO)", "Salinity"]
     df = spark.createDataFrame([(n,) for n in names], "n string")
