@@ -137,6 +137,16 @@ def test_quantile_jobs_do_not_grow_with_the_columns(spark):
     assert 0 < jobs[1] <= jobs[0] + 6
 
 
+def test_quantiles_of_one_column_share_a_sketch(spark, monkeypatch):
+    df = spark.range(1000).selectExpr("cast(id AS double) AS v")
+    sketches = []
+    approx = F.percentile_approx
+    monkeypatch.setattr(F, "percentile_approx", lambda *args: sketches.append(args) or approx(*args))
+    q = quantiles(df, ["v"], [0.25, 0.5, 0.75], max_bracket=400, accuracy=100)
+    assert q == {("v", 0.25): 249.75, ("v", 0.5): 499.5, ("v", 0.75): 749.25}
+    assert len(sketches) == 1
+
+
 def test_quantiles_between_two_values_with_many_copies(spark):
     df = spark.range(2000).selectExpr("double(id % 2) v")
     q = quantiles(df, ["v"], [0.25, 0.5, 0.75], max_bracket=10, accuracy=100)
