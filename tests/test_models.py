@@ -119,6 +119,23 @@ def test_cluster_centres_are_means_of_their_ponds(spark, data_dir):
         assert np.sum((p - centres[c]) ** 2) <= np.sum((p - centres[nearest]) ** 2) + 1e-12
 
 
+def test_many_clusters_are_found_without_comparing_all_ponds_with_all_centres(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    # A crowded corner, a sparse area, one far pond and ponds that share a place.
+    xy = np.vstack([rng.normal(40, 0.001, (60, 2)), rng.uniform(38, 42, (60, 2)), [[60.0, -60.0]], np.repeat([[39.0, 39.5]], 9, axis=0)])
+    points = spark.createDataFrame([(f"p{i}", float(a), float(b)) for i, (a, b) in enumerate(xy)], "pond_id string, lat double, lon double")
+    monkeypatch.setattr(splits, "COMPARED_CENTRES", 10)
+    monkeypatch.setattr(splits, "KMeans", None)
+    found = splits.spatial_clusters(points).toPandas()
+    assert sorted(found["pond_id"]) == sorted(f"p{i}" for i in range(len(xy)))
+    assert found["cluster"].between(0, 38).all() and found["cluster"].nunique() > 30
+    centres = found.groupby("cluster")[["lat", "lon"]].mean()
+    places = found[["lat", "lon"]].to_numpy()
+    away = np.linalg.norm(places[:, None] - centres.to_numpy()[None], axis=2)
+    own = np.linalg.norm(places - centres.loc[found["cluster"]].to_numpy(), axis=1)
+    assert (own <= away.min(axis=1) + 1e-6).all()
+
+
 def test_model_roundtrip_gives_identical_predictions(spark, data_dir):
     out = training.model_roundtrip(spark, os.path.join(data_dir, "sf0.001")).collect()
     assert {r.model for r in out} == {"logistic", "random_forest"}
