@@ -136,6 +136,10 @@ def test_many_clusters_are_found_without_comparing_all_ponds_with_all_centres(sp
     assert (own <= away.min(axis=1) + 1e-6).all()
 
 
+def test_forest_partitions_do_not_grow_with_every_row():
+    assert [est.forest_partitions(n) for n in (0, 5_000, 25_250, 2_500_000, 15_000_000)] == [1, 1, 6, 24, 30]
+
+
 def test_model_roundtrip_gives_identical_predictions(spark, data_dir):
     out = training.model_roundtrip(spark, os.path.join(data_dir, "sf0.001")).collect()
     assert {r.model for r in out} == {"logistic", "random_forest"}
