@@ -2,8 +2,13 @@
 
 import math
 import os
+import threading
+import time
+from concurrent.futures import ThreadPoolExecutor
+from types import SimpleNamespace
 
 import numpy as np
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from tarnwatch.functions import risk
@@ -140,6 +145,25 @@ def test_forest_partitions_do_not_grow_with_every_row():
     assert [est.forest_partitions(n) for n in (0, 5_000, 25_250, 2_500_000, 15_000_000)] == [1, 1, 6, 24, 30]
 
 
+def test_large_forests_take_turns(spark, monkeypatch):
+    df, _x, _y = planted(spark, n=40)
+    growing, most, guard = [], [], threading.Lock()
+
+    def fit(_data):
+        with guard:
+            growing.append(1)
+            most.append(len(growing))
+        time.sleep(1)
+        growing.pop()
+        return SimpleNamespace(featureImportances=Vectors.dense(1.0))
+
+    monkeypatch.setattr(est, "LARGE_FOREST", 10, raising=False)
+    monkeypatch.setattr(est, "RandomForestClassifier", lambda **_settings: SimpleNamespace(fit=fit))
+    with ThreadPoolExecutor(3) as pool:
+        list(pool.map(lambda seed: est.fit_forest(df, ["x1"], {"x1": 0.0}, "y", seed), range(3)))
+    assert most == [1, 1, 1]
+
+
 def test_model_roundtrip_gives_identical_predictions(spark, data_dir):
     out = training.model_roundtrip(spark, os.path.join(data_dir, "sf0.001")).collect()
     assert {r.model for r in out} == {"logistic", "random_forest"}
