@@ -164,6 +164,19 @@ def test_large_forests_take_turns(spark, monkeypatch):
     assert most == [1, 1, 1]
 
 
+def test_clusters_read_the_rows_behind_the_ponds_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def place(i):
+        read.add(1)
+        return float(i * i % 17)
+
+    points = spark.range(0, 60, 1, 2).select(F.col("id").cast("string").alias("pond_id"), place("id").alias("lat"), F.col("id").cast("double").alias("lon"))
+    assert splits.spatial_clusters(points.repartition(2)).count() == 60
+    assert read.value <= 2 * 60
+
+
 def test_model_roundtrip_gives_identical_predictions(spark, data_dir):
     out = training.model_roundtrip(spark, os.path.join(data_dir, "sf0.001")).collect()
     assert {r.model for r in out} == {"logistic", "random_forest"}
