@@ -177,6 +177,16 @@ def test_clusters_read_the_rows_behind_the_ponds_once(spark):
     assert read.value <= 2 * 60
 
 
+def test_reloaded_model_scores_in_the_same_pass(spark, tmp_path, capsys):
+    df, _x, _y = planted(spark, n=60)
+    model = est.fit_logistic(df, ["x1", "x2"], {"x1": 0.0, "x2": 0.0}, "y")
+    model.save(str(tmp_path / "model"))
+    both = training.live_and_reloaded(model, est.load_pipeline(str(tmp_path / "model")), df)
+    assert both.where("_p_live = _p_back").count() == 60
+    both.explain()
+    assert "Join" not in capsys.readouterr().out
+
+
 def test_model_roundtrip_gives_identical_predictions(spark, data_dir):
     out = training.model_roundtrip(spark, os.path.join(data_dir, "sf0.001")).collect()
     assert {r.model for r in out} == {"logistic", "random_forest"}
