@@ -177,6 +177,18 @@ def test_clusters_read_the_rows_behind_the_ponds_once(spark):
     assert read.value <= 2 * 60
 
 
+def test_calibrated_models_share_their_folds(spark, monkeypatch):
+    df, _x, _y = planted(spark, n=60)
+    rows = df.select("pond_id", F.lit("2024-05-01").cast("date").alias("date"), "x1", "x2", F.col("y").alias(training.LABEL))
+    dealt = []
+    monkeypatch.setattr(est, "stratified_folds", lambda *a: dealt.append(1) or splits.stratified_folds(*a))
+    forest = est.fit_forest
+    monkeypatch.setattr(est, "fit_forest", lambda *a: forest(*a[:4], num_trees=3, max_depth=2))
+    fitted = training.fit_models(rows, ["x1", "x2"], calibrate=True)
+    assert set(fitted.calibrated) == {"logistic", "random_forest"}
+    assert len(dealt) == 1
+
+
 def test_reloaded_model_scores_in_the_same_pass(spark, tmp_path, capsys):
     df, _x, _y = planted(spark, n=60)
     model = est.fit_logistic(df, ["x1", "x2"], {"x1": 0.0, "x2": 0.0}, "y")
