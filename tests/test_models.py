@@ -145,6 +145,24 @@ def test_forest_partitions_do_not_grow_with_every_row():
     assert [est.forest_partitions(n) for n in (0, 5_000, 25_250, 2_500_000, 15_000_000)] == [1, 1, 6, 24, 30]
 
 
+def test_rows_alike_follow_each_other_in_large_forests(spark, monkeypatch):
+    df, _x, _y = planted(spark)
+    middles = {"x1": 0.0, "x2": 10.0}
+
+    def dealt():
+        ordered = est.in_fixed_order(df, middles)
+        return ordered.columns, [tuple(r) for r in ordered.collect()]
+
+    columns, by_hash = dealt()
+    monkeypatch.setattr(est, "LARGE_FOREST", 10)
+    assert dealt()[0] == columns == df.columns
+    alike = dealt()[1]
+    sides = [(x1 > 0.0, x2 > 10.0) for _pond, x1, x2, _x3, _y in alike]
+    assert sorted(alike) == sorted(by_hash)
+    assert sides == sorted(sides) and len(set(sides)) == 4
+    assert dealt()[1] == alike
+
+
 def test_large_forests_take_turns(spark, monkeypatch):
     df, _x, _y = planted(spark, n=40)
     growing, most, guard = [], [], threading.Lock()
