@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tarnwatch.functions.chemistry import standardize_parameter
 from tarnwatch.functions.parsing import parse_iso_date, parse_number, parse_visit_date
+from tarnwatch.operators import quantiles as quantile_steps
 from tarnwatch.operators.metrics import ranking_metrics
 from tarnwatch.operators.quantiles import quantiles
 from tarnwatch.operators.ranking import rank_within_groups, seeded_hash
@@ -147,6 +148,18 @@ def test_quantiles_of_one_column_share_a_sketch(spark, monkeypatch):
     assert len(sketches) == 1
 
 
+def test_long_columns_are_narrowed_before_values_are_ranked(spark, monkeypatch):
+    n = 150_000
+    df = spark.range(n).select((F.pmod(F.col("id") * 7919, F.lit(n)) / 3.0).alias("v"))
+    ranked = []
+    rank = quantile_steps._rank_in_brackets
+    monkeypatch.setattr(quantile_steps, "_rank_in_brackets", lambda numbers, items: ranked.extend(items) or rank(numbers, items))
+    q = quantiles(df, ["v"], [0.1, 0.5])
+    values = np.arange(n) / 3.0
+    assert [q[("v", p)] for p in (0.1, 0.5)] == pytest.approx([np.quantile(values, p) for p in (0.1, 0.5)], abs=1e-9)
+    assert ranked and all(((values >= lo) & (values <= hi)).sum() < n / 100 for _c, _r, lo, hi, _below in ranked)
+
+
 def test_quantiles_between_two_values_with_many_copies(spark):
     df = spark.range(2000).selectExpr("double(id % 2) v")
     q = quantiles(df, ["v"], [0.25, 0.5, 0.75], max_bracket=10, accuracy=100)
