station_nutrients, water_quality_trends, ingest_chemistry: shuffle only the chemistry columns in use

Symptom: cleaning chemistry shuffled every raw text column, six times the size of the Parquet input, whatever was read afterwards.
Evidence: the latest landing of a result was a max_by over one struct of all columns, which Spark cannot prune; it also held fetched_at twice and was sorted as text on both sides of the shuffle.
Fix: rows are parsed first, and a window keeps the newest landing, one row per result in each task before the shuffle. Pooled nutrient means no longer join their own dates, which would now scan the results a second time.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1388 -> 494 s, shuffle 6.24 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.44 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 503 -> 302 MB; at 6 GB of input CPU 6488 -> 1878 s, shuffle 39.85 -> 7.64 GB, spill 19.17 -> 0.00 GB, read 5.44 -> 3.29 GB, longest task 44 -> 52 s, peak JVM execution memory of a task 1174 -> 705 MB; with hot keys, at 1 GB of input CPU 1330 -> 560 s, shuffle 6.18 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.43 GB, longest task 18 -> 26 s, peak JVM execution memory of a task 503 -> 311 MB.

@@ -8,7 +8,7 @@ import re
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarnwatch.functions.calendar import warn_if_future
@@ -99,14 +99,15 @@ def require_raw_columns(raw: DataFrame) -> None:
         raise ValueError(f"chemistry results lack required columns: {missing}")
 
 
-def latest_landing(raw: DataFrame) -> DataFrame:
+def latest_landing(landings: DataFrame, result_id: str = RESULT_ID) -> DataFrame:
     """One row per result id: the landing with the latest ``fetched_at``.
 
-    Landings tied on ``fetched_at`` are copies, so any of them may win.
-    Grouped ``max_by`` aggregates partially before the shuffle.
+    Landings tied on ``fetched_at`` are copies, so any of them may win.  Each
+    task drops older landings before the shuffle, and columns that are not
+    read later do not take part in it.
     """
-    cols = [c for c in raw.columns if c != RESULT_ID]
-    return raw.groupBy(RESULT_ID).agg(F.max_by(F.struct(*cols), F.col(LANDED_AT)).alias("r")).select(RESULT_ID, "r.*")
+    newest_first = Window.partitionBy(result_id).orderBy(F.col(LANDED_AT).desc())
+    return landings.withColumn("_place", F.row_number().over(newest_first)).where(F.col("_place") == 1).drop("_place")
 
 
 def parsed_columns(raw: DataFrame) -> DataFrame:
@@ -138,6 +139,18 @@ def parsed_columns(raw: DataFrame) -> DataFrame:
     return typed.withColumn("reject_reason", reason)
 
 
+def latest_results(raw: DataFrame) -> DataFrame:
+    """One parsed row per result id, from its latest landing, with its ``reject_reason``.
+
+    Rows are parsed before landings are compared, since typed columns are
+    smaller to shuffle than text.  A landing without ``fetched_at`` gives way
+    to any other; where a result has no other, its values count as missing.
+    """
+    landed = F.col(LANDED_AT).isNotNull()
+    dated = raw.withColumns({c: F.when(landed, F.col(c)) for c in raw.columns if c not in (RESULT_ID, LANDED_AT)})
+    return latest_landing(parsed_columns(dated), "result_id")
+
+
 def _run_time(ingested_at: dt.datetime | None) -> Column:
     return F.lit(ingested_at).cast("timestamp") if ingested_at is not None else F.current_timestamp()
 
@@ -158,13 +171,13 @@ def clean_chemistry(raw: DataFrame, ingested_at: dt.datetime | None = None) -> D
     """
     raw = normalize_raw_columns(raw)
     require_raw_columns(raw)
-    return clean_rows(parsed_columns(latest_landing(raw)), ingested_at)
+    return clean_rows(latest_results(raw), ingested_at)
 
 
 def rejected_chemistry(raw: DataFrame) -> DataFrame:
     raw = normalize_raw_columns(raw)
     require_raw_columns(raw)
-    return parsed_columns(latest_landing(raw)).where(F.col("reject_reason").isNotNull())
+    return latest_results(raw).where(F.col("reject_reason").isNotNull())
 
 
 def chemistry(spark: SparkSession, root: str, ingested_at: dt.datetime | None = None) -> DataFrame:
@@ -189,7 +202,7 @@ def ingest_chemistry(spark: SparkSession, root: str, out_dir: str | None = None)
     out_dir = out_dir or scratch_path(spark, "chemistry")
     raw = normalize_raw_columns(read_table(spark, root, "wq_results"))
     require_raw_columns(raw)
-    parsed = parsed_columns(latest_landing(raw)).persist()
+    parsed = latest_results(raw).persist()
     clean_path = join_path(out_dir, "clean")
     write_chemistry(clean_rows(parsed), clean_path)
     parsed.where(F.col("reject_reason").isNotNull()).write.mode("errorifexists").parquet(join_path(out_dir, "quarantine"))

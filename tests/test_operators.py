@@ -20,7 +20,7 @@ from tarnwatch.operators.metrics import ranking_metrics
 from tarnwatch.operators.quantiles import quantiles
 from tarnwatch.operators.ranking import rank_within_groups, seeded_hash
 from tarnwatch.operators.spatial import _nearest_candidates, closest_pair_distance, nearest_within_degrees, pair_distance_stats, within_radius
-from tarnwatch.operators.timeseries import asof_nearest, daily_sums, trailing_means
+from tarnwatch.operators.timeseries import asof_nearest, daily_sums, pooled_trailing_means, trailing_means
 from tarnwatch.plans.eda import approx_mean_distance, equal_width_histogram
 from tarnwatch.sources.chemistry import chunk_spans
 from tarnwatch.sources.gauge import files_without_header, gauge_daily
@@ -322,6 +322,37 @@ def test_result_files_line_up_by_header(spark, tmp_path):
     assert clean == {"R1": ("phosphate", 0.12), "R2": ("nitrate", 1.5)}
 
 
+def test_pooled_means_exist_on_dates_of_the_series_only(spark):
+    series = spark.createDataFrame(
+        [(d("2024-07-01"), 6.0, 2), (d("2024-07-03"), None, 0), (d("2024-07-09"), None, 0), (None, 1.0, 1)], "date date, v_sum double, v_n long"
+    )
+    got = {r.date: (r.v_mean_2d, r.v_mean_3d) for r in pooled_trailing_means(series, "date", ["v"], (2, 3)).collect()}
+    assert got == {d("2024-07-01"): (3.0, 3.0), d("2024-07-03"): (None, 3.0), d("2024-07-09"): (None, None)}
+
+
+def test_the_latest_landing_of_a_result_counts(spark):
+    from tarnwatch.sources.chemistry import RESULT_ID, clean_chemistry, rejected_chemistry
+
+    first, second = dt.datetime(2024, 7, 1), dt.datetime(2024, 8, 1)
+    landings = [
+        ("revised", "1", "a", first), ("revised", "2", "b", second),
+        ("withdrawn", "1", "a", first), ("withdrawn", "ND", "b", second),
+        ("copied", "3", "b", second), ("copied", "3", "b", second),
+        ("partly undated", "4", "a", first), ("partly undated", "5", "b", None),
+        ("undated", "6", "a", None),
+        (None, "7", "a", first), (None, "8", "b", second),
+    ]
+    raw = spark.createDataFrame(landings, f"{RESULT_ID} string, ResultMeasureValue string, source_file string, fetched_at timestamp").selectExpr(
+        "*", "'S' AS MonitoringLocationIdentifier", "'2024-06-30' AS ActivityStartDate", "CAST(NULL AS string) AS ActivityStartTime_Time",
+        "'pH' AS CharacteristicName", "'std' AS ResultMeasure_MeasureUnitCode", "'40.1' AS LatitudeMeasure", "'-74.2' AS LongitudeMeasure",
+    )
+    clean = sorted(((r.result_id, r.value) for r in clean_chemistry(raw).collect()), key=str)
+    assert clean == [("copied", 3.0), ("partly undated", 4.0), ("revised", 2.0), (None, 8.0)]
+    rejected = {r.result_id: (r.reject_reason, r.source_file) for r in rejected_chemistry(raw).collect()}
+    assert rejected == {"withdrawn": ("bad_value", "b"), "undated": ("bad_date", None)}
+    assert clean_chemistry(raw.limit(0)).count() == 0
+
+
 def test_site_catalogue_from_rdb_text(spark):
     from tarnwatch.sources.gauge import catalogue_from_rdb, clean_gauge_sites
 

@@ -6,7 +6,7 @@ import pytest
 
 from test_reference_sql import CASES
 from tarnwatch.plans import features
-from tarnwatch.sources import satellite
+from tarnwatch.sources import chemistry, satellite
 
 
 def plan_of(df) -> str:
@@ -37,3 +37,15 @@ def test_pixel_scans_push_the_cloud_filter_and_prune_columns(spark, data_dir):
     plan = plan_of(satellite.pixels_in_buffer(spark, os.path.join(data_dir, "sf0.001")))
     assert "LessThan(cloud_pct,20.0)" in plan
     assert "B8" not in plan
+
+
+def test_cleaning_chemistry_reads_only_the_columns_in_use(spark, data_dir):
+    plan = plan_of(chemistry.chemistry(spark, os.path.join(data_dir, "sf0.001")).select("station_id", "value"))
+    assert "ResultMeasureValue" in plan
+    for unused in ("ActivityStartTime_Time", "ResultMeasure_MeasureUnitCode", "source_file"):
+        assert unused not in plan
+
+
+def test_pooled_nutrients_scan_the_results_once(spark, data_dir):
+    plan = plan_of(features.rolling_nutrients(spark, os.path.join(data_dir, "sf0.001")))
+    assert plan.count("FileScan parquet [ResultIdentifier") == 1
