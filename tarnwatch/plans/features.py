station_nutrients: clean the chemistry results once

Symptom: one run compared and parsed all landed results several times and shuffled them each time.
Evidence: counting the stations, counting the links to ponds and joining the nutrients each ran the whole plan from the landed table; the tool showed four scans of 1.84 million rows.
Fix: the six columns in use are written once and read back, and the places of stations, one row each, are checkpointed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1388 -> 494 s, shuffle 6.24 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.44 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 503 -> 302 MB; at 6 GB of input CPU 6488 -> 1878 s, shuffle 39.85 -> 7.64 GB, spill 19.17 -> 0.00 GB, read 5.44 -> 3.29 GB, longest task 44 -> 52 s, peak JVM execution memory of a task 1174 -> 705 MB; with hot keys, at 1 GB of input CPU 1330 -> 560 s, shuffle 6.18 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.43 GB, longest task 18 -> 26 s, peak JVM execution memory of a task 503 -> 311 MB.

@@ -387,9 +387,16 @@ def chemistry_stations(clean: DataFrame) -> DataFrame:
 
 
 def station_nutrients(spark: SparkSession, root: str, max_km: float = 50.0) -> DataFrame:
-    """Per-pond nutrient series from the nearest chemistry station, instead of the pooled one."""
-    clean = chem.chemistry(spark, root)
-    stations = chemistry_stations(clean)
+    """Per-pond nutrient series from the nearest chemistry station, instead of the pooled one.
+
+    Stations' places and nutrients both come from the clean results, so these
+    are worked out once, written under the checkpoint folder and read back.
+    """
+    staged = scratch_path(spark, "station-results")
+    results = chem.chemistry(spark, root).select("station_id", "date", "latitude", "longitude", "parameter_standardized", "value")
+    results.write.mode("errorifexists").parquet(staged)
+    clean = spark.read.schema(results.schema).parquet(staged)
+    stations = cut_lineage(chemistry_stations(clean))
     links = link_ponds_to_stations(read_table(spark, root, "pond_sites"), stations, max_km)
     nutrients = (
         clean.where(F.col("parameter_standardized").isin("phosphate", "nitrate"))

@@ -49,3 +49,9 @@ def test_cleaning_chemistry_reads_only_the_columns_in_use(spark, data_dir):
 def test_pooled_nutrients_scan_the_results_once(spark, data_dir):
     plan = plan_of(features.rolling_nutrients(spark, os.path.join(data_dir, "sf0.001")))
     assert plan.count("FileScan parquet [ResultIdentifier") == 1
+
+
+def test_station_nutrients_clean_the_results_once(spark, data_dir):
+    plan = plan_of(features.station_nutrients(spark, os.path.join(data_dir, "sf0.001")))
+    assert "station-results" in plan
+    assert "ResultIdentifier" not in plan
