water_quality_trends: gather monthly values before pairing years

Symptom: after cleaning, the query shuffled its data three more times, the last time as pairs of years.
Evidence: monthly medians were grouped by series and calendar month, paired there, and the pairs sent on to their series. Their number grows with the square of the years on record.
Fix: a series' monthly values are gathered in one step, and the pairs are formed where they are used.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 658 -> 560 s, shuffle 2.72 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.27 GB, longest task 14 -> 20 s, peak JVM execution memory of a task 503 -> 302 MB; at 6 GB of input CPU 3101 -> 2151 s, shuffle 16.46 -> 8.73 GB, spill 6.30 -> 0.00 GB, read 1.81 -> 1.61 GB, longest task 43 -> 43 s, peak JVM execution memory of a task 1174 -> 738 MB; with hot keys, at 1 GB of input CPU 658 -> 488 s, shuffle 2.64 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.26 GB, longest task 15 -> 19 s, peak JVM execution memory of a task 503 -> 336 MB.

@@ -46,6 +46,11 @@ def _middle(values: Column) -> Column:
     return F.when(n > 0, (F.get(ordered, low) + F.get(ordered, high)) / 2)
 
 
+def _total(numbers: Column) -> Column:
+    """The sum of an array of whole numbers, 0 for an empty one."""
+    return F.aggregate(numbers, F.lit(0).cast("long"), lambda a, b: a + b)
+
+
 def seasonal_trends(results: DataFrame) -> DataFrame:
     """Seasonal Kendall test and slope of each series' monthly medians.
 
@@ -56,31 +61,38 @@ def seasonal_trends(results: DataFrame) -> DataFrame:
     the years on record, never with the number of measurements.
     """
     monthly = results.groupBy(*SERIES, F.month("date").alias("month"), F.year("date").alias("year")).agg(F.median("value").alias("value"))
-    seasons = monthly.groupBy(*SERIES, "month").agg(F.collect_list(F.struct("year", "value")).alias("years"))
-
-    def changes(first: Column) -> Column:
-        later = F.filter("years", lambda y: y["year"] > first["year"])
-        return F.transform(
-            later,
-            lambda y: F.struct(
-                F.signum(y["value"] - first["value"]).cast("long").alias("sign"),
-                ((y["value"] - first["value"]) / (y["year"] - first["year"])).alias("slope"),
-            ),
-        )
-
-    def tied(first: Column) -> Column:
-        equal = F.size(F.filter("years", lambda y: y["value"] == first["value"])).cast("long")
-        return (equal - 1) * (2 * equal + 5)
-
-    n = F.size("years").cast("long")
-    total = F.aggregate(F.transform("years", tied), F.lit(0).cast("long"), lambda a, b: a + b)
-    per_series = (
-        seasons.select(*SERIES, n.alias("n"), F.flatten(F.transform("years", changes)).alias("pairs"), (n * (n - 1) * (2 * n + 5) - total).alias("spread"))
-        .groupBy(*SERIES)
-        .agg(F.sum("n").alias("n_months"), F.flatten(F.collect_list("pairs")).alias("pairs"), (F.sum("spread") / 18).alias("variance"))
+    # Pairs are formed after the shuffle, since their number grows with the square of the years.
+    gathered = monthly.groupBy(*SERIES).agg(F.collect_list(F.struct("month", "year", "value")).alias("months"))
+    seasons = F.transform(F.sequence(F.lit(1), F.lit(12)), lambda month: F.filter("months", lambda v: v["month"] == month))
+
+    def changes(season: Column) -> Column:
+        def since(first: Column) -> Column:
+            later = F.filter(season, lambda v: v["year"] > first["year"])
+            return F.transform(
+                later,
+                lambda v: F.struct(
+                    F.signum(v["value"] - first["value"]).cast("long").alias("sign"),
+                    ((v["value"] - first["value"]) / (v["year"] - first["year"])).alias("slope"),
+                ),
+            )
+
+        return F.flatten(F.transform(season, since))
+
+    def spread(season: Column) -> Column:
+        def tied(value: Column) -> Column:
+            equal = F.size(F.filter(season, lambda v: v["value"] == value["value"])).cast("long")
+            return (equal - 1) * (2 * equal + 5)
+
+        n = F.size(season).cast("long")
+        return n * (n - 1) * (2 * n + 5) - _total(F.transform(season, tied))
+
+    per_series = gathered.withColumn("seasons", seasons).select(
+        *SERIES,
+        F.size("months").cast("long").alias("n_months"),
+        F.flatten(F.transform("seasons", changes)).alias("pairs"),
+        (_total(F.transform("seasons", spread)) / 18).alias("variance"),
     )
-    s = F.aggregate("pairs", F.lit(0).cast("long"), lambda a, p: a + p["sign"])
-    scored = per_series.withColumn("s", s)
+    scored = per_series.withColumn("s", _total(F.col("pairs.sign")))
     return scored.select(
         *SERIES,
         "n_months",

@@ -330,6 +330,23 @@ def test_pooled_means_exist_on_dates_of_the_series_only(spark):
     assert got == {d("2024-07-01"): (3.0, 3.0), d("2024-07-03"): (None, 3.0), d("2024-07-09"): (None, None)}
 
 
+def test_seasonal_trends_of_ties_gaps_and_single_months(spark):
+    from tarnwatch.plans.monitoring import seasonal_trends
+
+    values = [
+        ("a", "mg/l", "2020-01-05", 0.5), ("a", "mg/l", "2020-01-20", 1.5), ("a", "mg/l", "2021-01-05", 2.0), ("a", "mg/l", "2023-01-05", 2.0),
+        ("a", "mg/l", "2020-02-05", 9.0), ("a", None, "2020-01-05", 1.0), (None, "mg/l", "2020-01-05", 3.0), (None, "mg/l", "2022-01-05", 1.0),
+    ]
+    results = spark.createDataFrame([(s, "ph", u, d(day), v) for s, u, day, v in values], "station_id string, parameter_standardized string, unit string, date date, value double")
+    got = {(r.station_id, r.unit): (r.n_months, r.n_pairs, r.s, r.z, r.slope_per_year) for r in seasonal_trends(results).collect()}
+    assert got == {
+        ("a", "mg/l"): (4, 3, 2, pytest.approx(1 / math.sqrt(48 / 18)), pytest.approx(1 / 3)),
+        ("a", None): (1, 0, 0, None, None),
+        (None, "mg/l"): (2, 1, -1, 0.0, -1.0),
+    }
+    assert seasonal_trends(results.limit(0)).count() == 0
+
+
 def test_the_latest_landing_of_a_result_counts(spark):
     from tarnwatch.sources.chemistry import RESULT_ID, clean_chemistry, rejected_chemistry
 

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from test_reference_sql import CASES
-from tarnwatch.plans import features
+from tarnwatch.plans import features, monitoring
 from tarnwatch.sources import chemistry, satellite
 
 
@@ -55,3 +55,8 @@ def test_station_nutrients_clean_the_results_once(spark, data_dir):
     plan = plan_of(features.station_nutrients(spark, os.path.join(data_dir, "sf0.001")))
     assert "station-results" in plan
     assert "ResultIdentifier" not in plan
+
+
+def test_trends_shuffle_results_monthly_values_and_series(spark, data_dir):
+    plan = plan_of(monitoring.water_quality_trends(spark, os.path.join(data_dir, "sf0.001")))
+    assert plan.count("Exchange hashpartitioning") == 3
